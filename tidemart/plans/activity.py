@@ -173,8 +173,8 @@ SELECT log_date, CAST(count(DISTINCT recv_id) AS BIGINT) AS startups,
 FROM startups GROUP BY log_date"""
 
 ACTIVE_DEVICES_HOURLY_SQL = "WITH " + RECEIVED_SQL + """
-SELECT log_date, log_hour, CAST(count(DISTINCT json_extract_string(line, '$.mid')) AS BIGINT) AS active_devices
-FROM routed WHERE json_extract_string(line, '$.mid') IS NOT NULL GROUP BY log_date, log_hour"""
+SELECT log_date, log_hour, CAST(count(DISTINCT json_extract_string(obj, '$.mid')) AS BIGINT) AS active_devices
+FROM routed WHERE json_extract_string(obj, '$.mid') IS NOT NULL GROUP BY log_date, log_hour"""
 
 METRIC_TILES_SQL = "WITH " + DAU_SQL + """,
 firsts AS (SELECT mid, min(log_date) AS first_day FROM dau GROUP BY mid),
@@ -196,8 +196,8 @@ figures AS (
   FROM dau
   UNION ALL
   SELECT 'hourly_active',
-    count(DISTINCT json_extract_string(line, '$.mid')) FILTER (WHERE log_date = DATE '2026-12-15' AND log_hour = '12'),
-    count(DISTINCT json_extract_string(line, '$.mid')) FILTER (WHERE log_date = DATE '2026-12-14' AND log_hour = '12')
+    count(DISTINCT json_extract_string(obj, '$.mid')) FILTER (WHERE log_date = DATE '2026-12-15' AND log_hour = '12'),
+    count(DISTINCT json_extract_string(obj, '$.mid')) FILTER (WHERE log_date = DATE '2026-12-14' AND log_hour = '12')
   FROM routed
 )
 SELECT metric, CAST(today AS BIGINT) AS today, CAST(yesterday AS BIGINT) AS yesterday,

@@ -40,18 +40,18 @@ received AS (
   FROM app_logs
 ),
 routed AS (
-  SELECT *, CASE WHEN json_extract_string(line, '$.type') = 'startup' THEN 'startup'
+  SELECT *, CASE WHEN json_extract_string(obj, '$.type') = 'startup' THEN 'startup'
                  ELSE 'event' END AS topic
-  FROM received WHERE is_object
+  FROM (SELECT *, CASE WHEN is_object THEN line END AS obj FROM received) WHERE is_object
 )"""
 
 STARTUPS_SQL = RECEIVED_SQL + """,
 startups AS (
   SELECT recv_id,
-         json_extract_string(line, '$.mid') AS mid, json_extract_string(line, '$.uid') AS uid,
-         json_extract_string(line, '$.appid') AS appid, json_extract_string(line, '$.area') AS area,
-         json_extract_string(line, '$.os') AS os, json_extract_string(line, '$.ch') AS ch,
-         json_extract_string(line, '$.vs') AS vs, json_extract_string(line, '$.type') AS type,
+         json_extract_string(obj, '$.mid') AS mid, json_extract_string(obj, '$.uid') AS uid,
+         json_extract_string(obj, '$.appid') AS appid, json_extract_string(obj, '$.area') AS area,
+         json_extract_string(obj, '$.os') AS os, json_extract_string(obj, '$.ch') AS ch,
+         json_extract_string(obj, '$.vs') AS vs, json_extract_string(obj, '$.type') AS type,
          ts, log_date, log_hour
   FROM routed WHERE topic = 'startup'
 )"""
@@ -59,12 +59,12 @@ startups AS (
 EVENTS_SQL = RECEIVED_SQL + """,
 events AS (
   SELECT recv_id,
-         json_extract_string(line, '$.mid') AS mid, json_extract_string(line, '$.uid') AS uid,
-         json_extract_string(line, '$.appid') AS appid, json_extract_string(line, '$.area') AS area,
-         json_extract_string(line, '$.os') AS os, json_extract_string(line, '$.ch') AS ch,
-         json_extract_string(line, '$.evid') AS evid, json_extract_string(line, '$.pgid') AS pgid,
-         json_extract_string(line, '$.npgid') AS npgid, json_extract_string(line, '$.itemid') AS itemid,
-         json_extract_string(line, '$.type') AS type,
+         json_extract_string(obj, '$.mid') AS mid, json_extract_string(obj, '$.uid') AS uid,
+         json_extract_string(obj, '$.appid') AS appid, json_extract_string(obj, '$.area') AS area,
+         json_extract_string(obj, '$.os') AS os, json_extract_string(obj, '$.ch') AS ch,
+         json_extract_string(obj, '$.evid') AS evid, json_extract_string(obj, '$.pgid') AS pgid,
+         json_extract_string(obj, '$.npgid') AS npgid, json_extract_string(obj, '$.itemid') AS itemid,
+         json_extract_string(obj, '$.type') AS type,
          ts, log_date, log_hour
   FROM routed WHERE topic = 'event'
 )"""
