@@ -5,13 +5,17 @@ A device window is ``[start, start + 300 s)`` with ``start`` a multiple of
 more accounts claimed coupons in it and no item was clicked in it; one alert
 per device and minute of the window end is kept, the latest window winning.
 
-Batch plan. Actions are first grouped into 5-second panes per device, and
-each pane, not each action, is expanded into the 60 windows holding it. A
-device has at most one pane per 5 s of the time span however busy it is, so a
-hot shared device costs no more rows in the expansion than a quiet one; its
-volume only fills the pane's arrays. Repeated deliveries of one receipt carry
-the same ``recv_id`` and collapse inside the pane's set of actions, which
-saves a separate deduplication shuffle.
+Batch plan. Window ``w`` (its first 5-second pane) needs the panes
+``w .. w + 59``. Windows are bucketed by ``w div 60`` (five minutes of window
+starts); an action in pane ``p`` is needed by at most two buckets,
+``p div 60`` and ``(p - 59) div 60``. So each action is sent to those buckets
+in one shuffle on ``(mid, bucket)``, about twice the input, and the 60-fold
+expansion into windows then happens inside each partition: the pane and window
+aggregations are keyed by ``(mid, bucket, ...)`` and need no further shuffle.
+A bucket holds five minutes of one device, no more than the window rows it
+produces, so a hot shared device is spread over all its buckets. Repeated
+deliveries of one receipt carry the same ``recv_id`` and collapse inside the
+pane's set of actions, which saves a deduplication shuffle.
 """
 
 from __future__ import annotations
@@ -39,10 +43,22 @@ def _coupon(value: Column) -> Column:
     return F.when(F.col("evid") == F.lit(COUPON), value)
 
 
-def panes(actions: DataFrame, pane_ms: int = PANE_MS) -> DataFrame:
-    """Per device and pane: coupon accounts and items, the pane's actions
+def bucketed(actions: DataFrame, window_ms: int = WINDOW_MS, pane_ms: int = PANE_MS) -> DataFrame:
+    """Actions with their pane, copied to each window bucket that needs them,
+    and hash-partitioned on ``(mid, bucket)``."""
+    span = window_ms // pane_ms
+    pane = F.floor(F.col("ts") / F.lit(pane_ms))
+    with_pane = actions.withColumn("pane", pane)
+    buckets = F.array_distinct(
+        F.array(F.floor(F.col("pane") / F.lit(span)), F.floor((F.col("pane") - F.lit(span - 1)) / F.lit(span)))
+    )
+    return with_pane.withColumn("bucket", F.explode(buckets)).repartition("mid", "bucket")
+
+
+def panes(bucketed_actions: DataFrame) -> DataFrame:
+    """Per device, bucket and pane: coupon accounts and items, the pane's actions
     (each receipt once, ordered by ts then evid), and whether an item was clicked."""
-    grouped = actions.groupBy("mid", F.floor(F.col("ts") / F.lit(pane_ms)).alias("pane")).agg(
+    grouped = bucketed_actions.groupBy("mid", "bucket", "pane").agg(
         F.collect_set(_coupon(F.col("uid"))).alias("uids"),
         F.collect_set(_coupon(F.col("itemid"))).alias("items"),
         F.collect_set(F.struct("ts", "evid", "recv_id")).alias("acts"),
@@ -50,6 +66,7 @@ def panes(actions: DataFrame, pane_ms: int = PANE_MS) -> DataFrame:
     )
     return grouped.select(
         "mid",
+        "bucket",
         "pane",
         "uids",
         "items",
@@ -61,12 +78,16 @@ def panes(actions: DataFrame, pane_ms: int = PANE_MS) -> DataFrame:
 def windows_from_panes(
     pane_rows: DataFrame, window_ms: int = WINDOW_MS, pane_ms: int = PANE_MS
 ) -> DataFrame:
-    """Merge each window's panes into one summary row per (mid, window)."""
+    """Merge each window's panes into one summary row per (mid, window).
+
+    A pane in bucket ``k`` feeds the windows of that bucket that hold it:
+    first panes ``max(p - 59, 60k) .. min(p, 60k + 59)``.
+    """
     span = window_ms // pane_ms
-    expanded = pane_rows.select(
-        "*", F.explode(F.sequence(F.col("pane") - F.lit(span - 1), F.col("pane"))).alias("first_pane")
-    )
-    merged = expanded.groupBy("mid", "first_pane").agg(
+    lo = F.greatest(F.col("pane") - F.lit(span - 1), F.col("bucket") * F.lit(span))
+    hi = F.least(F.col("pane"), F.col("bucket") * F.lit(span) + F.lit(span - 1))
+    expanded = pane_rows.select("*", F.explode(F.sequence(lo, hi)).alias("first_pane"))
+    merged = expanded.groupBy("mid", "bucket", "first_pane").agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("uids")))).alias("uids"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("item_ids"),
         F.array_sort(F.collect_list(F.struct("pane", "evids"))).alias("parts"),
@@ -88,7 +109,7 @@ def device_window_summary(
     actions: DataFrame, window_ms: int = WINDOW_MS, pane_ms: int = PANE_MS
 ) -> DataFrame:
     """Every (device, window) holding at least one action, summarised."""
-    return windows_from_panes(panes(actions, pane_ms), window_ms, pane_ms)
+    return windows_from_panes(panes(bucketed(actions, window_ms, pane_ms)), window_ms, pane_ms)
 
 
 def alert_id(mid: Column, ts_ms: Column) -> Column:

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from tidemart.functions import (
     decimal_text_ok,
-    json_field,
     json_object,
     mask_prefix,
     plain_int_text_ok,
@@ -100,15 +99,24 @@ def change_route(change_log: DataFrame) -> DataFrame:
 
 
 def _fields(routed: DataFrame, topic: str, fields: list[str]) -> DataFrame:
+    """Messages of one topic with the object check and their keys as text.
+
+    One ``from_json`` pass with string fields reads every key; the VARIANT
+    parse only decides whether the value is exactly one JSON object.
+    """
     messages = routed.where(F.col("topic") == F.lit(topic))
-    obj = json_object(F.col("value"))
-    return messages.select(
+    schema = ", ".join(f"`{key}` STRING" for key in fields)
+    parsed = messages.select(
         "change_seq",
         "pos",
         "arrival_time",
         "value",
-        obj.isNotNull().alias("is_object"),
-        *[json_field(obj, key).alias(key) for key in fields],
+        json_object(F.col("value")).isNotNull().alias("is_object"),
+        F.from_json(F.col("value"), schema).alias("f"),
+    )
+    return parsed.select(
+        "change_seq", "pos", "arrival_time", "value", "is_object",
+        *[F.when(F.col("is_object"), F.col(f"f.{key}")).alias(key) for key in fields],
     )
 
 

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from tidemart.functions import (
     epoch_ms,
-    json_field,
     json_object,
     stamped_message,
     utc_date_of_ms,
@@ -36,6 +35,9 @@ EVENT_FIELDS = [
 ]
 
 STARTUP_COLUMNS = ["recv_id", *STARTUP_FIELDS, "ts", "log_date", "log_hour"]
+# Every key either kind of log is decoded by, read as text in one JSON pass.
+LOG_KEYS = list(dict.fromkeys([*STARTUP_FIELDS, *EVENT_FIELDS]))
+LOG_FIELDS_SCHEMA = ", ".join(f"`{key}` STRING" for key in LOG_KEYS)
 EVENT_COLUMNS = ["recv_id", *EVENT_FIELDS, "ts", "log_date", "log_hour"]
 
 
@@ -54,22 +56,33 @@ def receive_window(app_logs: DataFrame, start: dt.date | None, end: dt.date | No
     return app_logs
 
 
-def route_topic(obj: Column) -> Column:
+def route_topic(obj: Column, log_type: Column) -> Column:
     """'startup' when key ``type`` holds exactly the string "startup"; else
     'event', including a missing, null or differently cased type. Null for a
     body that is not one JSON object."""
     return F.when(obj.isNull(), F.lit(None)).when(
-        F.coalesce(json_field(obj, "type") == F.lit(STARTUP_TOPIC), F.lit(False)),
+        F.coalesce(log_type == F.lit(STARTUP_TOPIC), F.lit(False)),
         F.lit(STARTUP_TOPIC),
     ).otherwise(F.lit(EVENT_TOPIC))
 
 
+def log_fields(text: Column) -> Column:
+    """The decoded keys of a log body as a struct of text.
+
+    ``from_json`` with string fields reads a JSON string as is and any other
+    value as its JSON text (41 gives '41'), so page and item ids sent as
+    numbers or strings decode alike. Catalyst prunes the struct to the keys a
+    query uses.
+    """
+    return F.from_json(text, LOG_FIELDS_SCHEMA)
+
+
 def receive_logs(app_logs: DataFrame) -> DataFrame:
     """Parse and stamp every received row, copies included.
 
-    Adds ``obj`` (VARIANT, null when the line is not one JSON object), ``ts``
-    (receive time in epoch ms, the log's event time), ``log_date`` (its UTC
-    date) and ``topic``.
+    Adds ``obj`` (VARIANT, null when the line is not one JSON object),
+    ``fields`` (the decoded keys), ``ts`` (receive time in epoch ms, the log's
+    event time), ``log_date`` (its UTC date) and ``topic``.
     """
     obj = json_object(F.col("line"))
     ts = epoch_ms(F.col("recv_time"))
@@ -78,9 +91,10 @@ def receive_logs(app_logs: DataFrame) -> DataFrame:
         "recv_time",
         "line",
         obj.alias("obj"),
+        log_fields(F.col("line")).alias("fields"),
         ts.alias("ts"),
         utc_date_of_ms(ts).alias("log_date"),
-    ).withColumn("topic", route_topic(F.col("obj")))
+    ).withColumn("topic", route_topic(F.col("obj"), F.col("fields.type")))
 
 
 def log_collect(app_logs: DataFrame) -> DataFrame:
@@ -115,7 +129,7 @@ def _decode(received: DataFrame, topic: str, fields: list[str]) -> DataFrame:
     rows = received.where(F.col("topic") == F.lit(topic))
     return rows.select(
         "recv_id",
-        *[json_field(F.col("obj"), key).alias(key) for key in fields],
+        *[F.col(f"fields.{key}").alias(key) for key in fields],
         "ts",
         "log_date",
         utc_hour_of_ms(F.col("ts")).alias("log_hour"),
@@ -146,5 +160,5 @@ def decode_messages(messages: DataFrame, topic: str) -> DataFrame:
     """Decode routed messages (``recv_id, topic, ts, log_date, value``) as a
     topic consumer would, for one topic."""
     fields = STARTUP_FIELDS if topic == STARTUP_TOPIC else EVENT_FIELDS
-    parsed = messages.withColumn("obj", F.try_parse_json(F.col("value")))
+    parsed = messages.withColumn("fields", log_fields(F.col("value")))
     return _decode(parsed, topic, fields)

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.functions import json_field, utc_hour_of_ms
+from tidemart.functions import utc_hour_of_ms
 from tidemart.operators import activity, ingest
 from tidemart.plans.ingest import RECEIVED_SQL, STARTUPS_SQL
 from tidemart.sources import APP_LOGS, read_table
@@ -93,7 +93,7 @@ def active_devices_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _routed_devices(received: DataFrame) -> DataFrame:
     return received.where(F.col("topic").isNotNull()).select(
-        json_field(F.col("obj"), "mid").alias("mid"),
+        F.col("fields.mid").alias("mid"),
         "log_date",
         utc_hour_of_ms(F.col("ts")).alias("log_hour"),
     )

@@ -40,6 +40,12 @@ SCHEMAS = {
 }
 
 
+# The column a small scan is spread on: the receipt or envelope id, so that
+# copies of one receipt or envelope land together and deduplicating on it
+# needs no further shuffle.
+SPREAD_KEYS = {APP_LOGS: "recv_id", CHANGE_LOG: "change_seq"}
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of one input table inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
@@ -48,7 +54,27 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Batch scan of one input table. Filters and projections applied to the
     result reach the Parquet scan (pushed filters, pruned columns)."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spread(spark.read.parquet(table_path(data_dir, name)), SPREAD_KEYS.get(name))
+
+
+def scan_splits(scan: DataFrame) -> int:
+    """Number of input splits of a scan, from its physical plan (no job runs)."""
+    return scan._jdf.queryExecution().executedPlan().execute().getNumPartitions()
+
+
+def spread(scan: DataFrame, key: str | None = None) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Parquet splits by row group, so a small file written as one row group is
+    read by one task, and all per-row work after it (JSON parsing above all)
+    would run on one core. Such a scan is hash-partitioned on ``key`` (or
+    round-robin without one). A large input already yields at least as many
+    splits as cores and is left as it is, with no extra shuffle.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan_splits(scan) >= cores:
+        return scan
+    return scan.repartition(cores, key) if key else scan.repartition(cores)
 
 
 def stream_table(
