@@ -125,9 +125,10 @@ def log_rejects(app_logs: DataFrame) -> DataFrame:
     return received.select("recv_id", "recv_time", "line").dropDuplicates(["recv_id"])
 
 
-def _decode(received: DataFrame, topic: str, fields: list[str]) -> DataFrame:
+def _decode(received: DataFrame, topic: str, fields: list[str], keep=()) -> DataFrame:
     rows = received.where(F.col("topic") == F.lit(topic))
     return rows.select(
+        *keep,
         "recv_id",
         *[F.col(f"fields.{key}").alias(key) for key in fields],
         "ts",
@@ -136,14 +137,16 @@ def _decode(received: DataFrame, topic: str, fields: list[str]) -> DataFrame:
     )
 
 
-def startup_rows(received: DataFrame) -> DataFrame:
-    """Decoded start-ups of ``receive_logs`` output, copies still included."""
-    return _decode(received, STARTUP_TOPIC, STARTUP_FIELDS)
+def startup_rows(received: DataFrame, keep=()) -> DataFrame:
+    """Decoded start-ups of ``receive_logs`` output, copies still included.
+    ``keep`` names extra columns to carry, such as the event-time column a
+    stream's watermark is defined on."""
+    return _decode(received, STARTUP_TOPIC, STARTUP_FIELDS, keep)
 
 
-def event_rows(received: DataFrame) -> DataFrame:
+def event_rows(received: DataFrame, keep=()) -> DataFrame:
     """Decoded actions of ``receive_logs`` output, copies still included."""
-    return _decode(received, EVENT_TOPIC, EVENT_FIELDS)
+    return _decode(received, EVENT_TOPIC, EVENT_FIELDS, keep)
 
 
 def startup_decode(app_logs: DataFrame) -> DataFrame:
