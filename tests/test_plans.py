@@ -33,7 +33,11 @@ def test_plan_stays_in_the_jvm(spark, query):
 
 
 def test_day_queries_prune_the_scan(spark):
-    plan = _plan(activity.dau_total(spark, data_dir("sf0.001")))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        plan = _plan(activity.dau_total(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     pushed = plan.split("PushedFilters: [")[1].split("]")[0]
     assert "GreaterThanOrEqual(recv_time,2026-12-15" in pushed
     assert "LessThan(recv_time,2026-12-16" in pushed
