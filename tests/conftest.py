@@ -8,12 +8,11 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pytest
 
-os.environ.setdefault("TZ", "UTC")
-
-from tidemart.session import build_session  # noqa: E402
+from tidemart.session import build_session
 
 TABLES = ["app_logs", "change_log", "sku_info", "base_province"]
 
@@ -34,6 +33,9 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    # Timestamps collected to Python are shown in the process time zone.
+    os.environ["TZ"] = "UTC"
+    time.tzset()
     scratch = tempfile.mkdtemp(prefix="tidemart-test-")
     session = build_session(
         "tidemart-tests",
