@@ -9,11 +9,12 @@ Batch plan. Window ``w`` (its first 5-second pane) needs the panes
 ``w .. w + 59``. Windows are bucketed by ``w div 60`` (five minutes of window
 starts); an action in pane ``p`` is needed by at most two buckets,
 ``p div 60`` and ``(p - 59) div 60``. So each action is sent to those buckets
-in one shuffle on ``(mid, bucket)``, about twice the input, and the 60-fold
-expansion into windows then happens inside each partition: the pane and window
-aggregations are keyed by ``(mid, bucket, ...)`` and need no further shuffle.
-A bucket holds five minutes of one device, no more than the window rows it
-produces, so a hot shared device is spread over all its buckets. Repeated
+in one shuffle on ``(mid, bucket)``, about twice the input. The rest happens
+inside each partition, keyed by ``(mid, bucket, ...)`` with no further
+shuffle: actions become panes, a bucket's panes (at most 119) are gathered
+into one array, and each of its windows is summarised from that array. A
+bucket holds at most ten minutes of one device, no more than the window rows
+it produces contain, so a hot shared device is spread over all its buckets. Repeated
 deliveries of one receipt carry the same ``recv_id`` and collapse inside the
 pane's set of actions, which saves a deduplication shuffle.
 """
@@ -80,28 +81,42 @@ def windows_from_panes(
 ) -> DataFrame:
     """Merge each window's panes into one summary row per (mid, window).
 
-    A pane in bucket ``k`` feeds the windows of that bucket that hold it:
-    first panes ``max(p - 59, 60k) .. min(p, 60k + 59)``.
+    A bucket ``k`` of one device holds the panes ``60k .. 60k + 118`` its
+    windows need, at most 119, so they are gathered into one array per
+    ``(mid, bucket)`` (no shuffle: the rows are already partitioned on those
+    keys) and each window start ``60k .. 60k + 59`` that holds a pane is
+    summarised from that array with higher-order functions. This replaces a
+    hash aggregation over every (window, pane) pair by array work per bucket.
     """
     span = window_ms // pane_ms
-    lo = F.greatest(F.col("pane") - F.lit(span - 1), F.col("bucket") * F.lit(span))
-    hi = F.least(F.col("pane"), F.col("bucket") * F.lit(span) + F.lit(span - 1))
-    expanded = pane_rows.select("*", F.explode(F.sequence(lo, hi)).alias("first_pane"))
-    merged = expanded.groupBy("mid", "bucket", "first_pane").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("uids")))).alias("uids"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("item_ids"),
-        F.array_sort(F.collect_list(F.struct("pane", "evids"))).alias("parts"),
-        F.bool_or("clicked").alias("clicked"),
+    gathered = pane_rows.groupBy("mid", "bucket").agg(
+        F.array_sort(F.collect_list(F.struct("pane", "uids", "items", "evids", "clicked"))).alias("panes")
     )
-    start_ms = F.col("first_pane") * F.lit(pane_ms)
-    return merged.select(
+    first = F.col("bucket") * F.lit(span)
+    starts = F.sequence(first, first + F.lit(span - 1))
+
+    def inside(w):
+        return lambda p: (p["pane"] >= w) & (p["pane"] <= w + F.lit(span - 1))
+
+    windows = gathered.select(
+        "mid",
+        F.explode(
+            F.transform(
+                F.filter(starts, lambda w: F.exists("panes", inside(w))),
+                lambda w: F.struct(w.alias("first_pane"), F.filter("panes", inside(w)).alias("held")),
+            )
+        ).alias("w"),
+    )
+    held = F.col("w.held")
+    start_ms = F.col("w.first_pane") * F.lit(pane_ms)
+    return windows.select(
         "mid",
         F.timestamp_millis(start_ms).alias("window_start"),
         F.timestamp_millis(start_ms + F.lit(window_ms)).alias("window_end"),
-        "uids",
-        "item_ids",
-        F.flatten(F.transform("parts", lambda p: p["evids"])).alias("events"),
-        "clicked",
+        F.array_sort(F.array_distinct(F.flatten(F.transform(held, lambda p: p["uids"])))).alias("uids"),
+        F.array_sort(F.array_distinct(F.flatten(F.transform(held, lambda p: p["items"])))).alias("item_ids"),
+        F.flatten(F.transform(held, lambda p: p["evids"])).alias("events"),
+        F.exists(held, lambda p: p["clicked"]).alias("clicked"),
     )
 
 
