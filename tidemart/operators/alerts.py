@@ -76,29 +76,38 @@ def panes(bucketed_actions: DataFrame) -> DataFrame:
     )
 
 
-def windows_from_panes(
-    pane_rows: DataFrame, window_ms: int = WINDOW_MS, pane_ms: int = PANE_MS
-) -> DataFrame:
-    """Merge each window's panes into one summary row per (mid, window).
+def gather_buckets(pane_rows: DataFrame) -> DataFrame:
+    """One row per ``(mid, bucket)`` with the bucket's panes as a sorted array.
 
     A bucket ``k`` of one device holds the panes ``60k .. 60k + 118`` its
-    windows need, at most 119, so they are gathered into one array per
-    ``(mid, bucket)`` (no shuffle: the rows are already partitioned on those
-    keys) and each window start ``60k .. 60k + 59`` that holds a pane is
-    summarised from that array with higher-order functions. This replaces a
-    hash aggregation over every (window, pane) pair by array work per bucket.
+    windows need, at most 119, and the rows are already partitioned on
+    ``(mid, bucket)``, so this needs no shuffle.
     """
-    span = window_ms // pane_ms
-    gathered = pane_rows.groupBy("mid", "bucket").agg(
+    return pane_rows.groupBy("mid", "bucket").agg(
         F.array_sort(F.collect_list(F.struct("pane", "uids", "items", "evids", "clicked"))).alias("panes")
     )
+
+
+def bucket_accounts(panes: Column) -> Column:
+    """Distinct coupon accounts over all panes of a bucket."""
+    return F.size(F.array_distinct(F.flatten(F.transform(panes, lambda p: p["uids"]))))
+
+
+def windows_from_buckets(
+    buckets: DataFrame, window_ms: int = WINDOW_MS, pane_ms: int = PANE_MS
+) -> DataFrame:
+    """Summarise every window start ``60k .. 60k + 59`` of a bucket that holds a
+    pane, from the bucket's pane array, with higher-order functions. This
+    replaces a hash aggregation over every (window, pane) pair by array work
+    per bucket."""
+    span = window_ms // pane_ms
     first = F.col("bucket") * F.lit(span)
     starts = F.sequence(first, first + F.lit(span - 1))
 
     def inside(w):
         return lambda p: (p["pane"] >= w) & (p["pane"] <= w + F.lit(span - 1))
 
-    windows = gathered.select(
+    windows = buckets.select(
         "mid",
         F.explode(
             F.transform(
@@ -124,7 +133,8 @@ def device_window_summary(
     actions: DataFrame, window_ms: int = WINDOW_MS, pane_ms: int = PANE_MS
 ) -> DataFrame:
     """Every (device, window) holding at least one action, summarised."""
-    return windows_from_panes(panes(bucketed(actions, window_ms, pane_ms)), window_ms, pane_ms)
+    buckets = gather_buckets(panes(bucketed(actions, window_ms, pane_ms)))
+    return windows_from_buckets(buckets, window_ms, pane_ms)
 
 
 def alert_id(mid: Column, ts_ms: Column) -> Column:
@@ -147,35 +157,22 @@ def flag_windows(summary: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataFr
     )
 
 
-def alert_candidates(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
-    """Devices with at least ``min_accounts`` distinct coupon accounts overall.
-
-    Only they can raise an alert. Both steps aggregate map-side first, so a hot
-    device adds one row per account, not one per action.
-    """
-    accounts = (
-        actions.where((F.col("evid") == F.lit(COUPON)) & F.col("uid").isNotNull())
-        .select("mid", "uid")
-        .distinct()
-    )
-    return accounts.groupBy("mid").count().where(F.col("count") >= F.lit(min_accounts)).select("mid")
-
-
 def coupon_alert_windows(
     actions: DataFrame,
     min_accounts: int = MIN_ACCOUNTS,
     window_ms: int = WINDOW_MS,
     pane_ms: int = PANE_MS,
 ) -> DataFrame:
-    """Flagged device windows, computed only for devices that can qualify.
+    """Flagged device windows.
 
-    The candidate list grows with the number of devices, so its join is left to
-    AQE: broadcast when the runtime size is under the threshold, else a shuffle
-    join on ``mid``.
+    A window can only reach ``min_accounts`` coupon accounts if its bucket
+    does, so buckets with fewer are dropped before any window is built: a
+    filter on rows already partitioned by ``(mid, bucket)``, with no join and
+    no extra shuffle.
     """
-    candidates = alert_candidates(actions, min_accounts)
-    narrowed = actions.join(candidates, "mid", "left_semi")
-    return flag_windows(device_window_summary(narrowed, window_ms, pane_ms), min_accounts)
+    buckets = gather_buckets(panes(bucketed(actions, window_ms, pane_ms)))
+    candidates = buckets.where(bucket_accounts(F.col("panes")) >= F.lit(min_accounts))
+    return flag_windows(windows_from_buckets(candidates, window_ms, pane_ms), min_accounts)
 
 
 def latest_per_minute(alerts: DataFrame) -> DataFrame:
