@@ -14,12 +14,17 @@ import tempfile
 import pytest
 
 from tests.builders import app_logs, change_log, line, order, user
+from tests.conftest import data_dir
 from tests.oracle import normalise
 from tidemart.operators import activity, alerts, changes, ingest, sales
+from tidemart.plans import activity as activity_plans
+from tidemart.plans import tables
 from tidemart.sources import stream_table
 from tidemart.streaming import (
     AlertJob,
+    ChangeRouteJob,
     DauJob,
+    LogCollectJob,
     OrderJob,
     SaleDetailJob,
     UserSnapshotJob,
@@ -162,3 +167,38 @@ def test_sale_stream_joins_in_either_order_and_enriches(spark, scratch):
     rows = {r.order_detail_id: r for r in job.table(spark).collect()}
     assert sorted(rows) == ["l1", "l2", "l3"]
     assert rows["l1"].user_level == "2" and rows["l3"].user_level is None
+
+
+def test_log_collect_stream_equals_batch(spark, scratch):
+    folder = _logs_landing(spark, scratch, LOG_BATCHES[:3])
+    job = LogCollectJob(os.path.join(scratch, "collect"))
+    run_until_done(job.start(stream_table(spark, folder, "app_logs", 1)))
+    logs = _all_logs(spark, LOG_BATCHES[:3])
+    _same(job.messages(spark), ingest.log_collect(logs))
+    archived = spark.read.text(job.archive_path)
+    assert archived.count() == ingest.log_collect(logs).count()
+    assert sorted(r.recv_id for r in spark.read.parquet(job.rejects_path).collect()) == [7]
+    # A restart finds nothing new and leaves the outputs unchanged.
+    run_until_done(job.start(stream_table(spark, folder, "app_logs", 1)))
+    _same(job.messages(spark), ingest.log_collect(logs))
+
+
+def test_change_route_stream_skips_envelopes_delivered_twice(spark, scratch):
+    folder = _changes_landing(spark, scratch)
+    job = ChangeRouteJob(os.path.join(scratch, "route"))
+    run_until_done(job.start(stream_table(spark, folder, "change_log", 1)))
+    _same(job.messages(spark), changes.change_route(_all_changes(spark)))
+
+
+def test_batch_jobs_write_partitioned_tables(spark, scratch):
+    folder = data_dir("sf0.001")
+    out = os.path.join(scratch, "dau_table")
+    tables.backfill_dau_table(spark, folder, out)
+    assert any(name.startswith("log_date=") for name in os.listdir(out))
+    _same(spark.read.parquet(out), activity_plans.dau_backfill(spark, folder))
+    orders_out, rejects_out = os.path.join(scratch, "orders"), os.path.join(scratch, "rejects")
+    tables.write_order_table(spark, folder, orders_out, rejects_out)
+    assert any(name.startswith("create_date=") for name in os.listdir(orders_out))
+    sale_out = os.path.join(scratch, "sale")
+    tables.write_sale_detail_table(spark, folder, sale_out)
+    assert any(name.startswith("dt=") for name in os.listdir(sale_out))
