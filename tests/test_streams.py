@@ -82,9 +82,9 @@ def test_dau_stream_equals_batch_and_restarts(spark, scratch):
     folder = os.path.join(scratch, "logs")
     _land([app_logs(spark, b) for b in LOG_BATCHES[:2]], folder)
     job = DauJob(os.path.join(scratch, "dau"))
-    run_until_done(job.start(stream_table(spark, folder, "app_logs", 1)))
+    job.save_progress(spark, run_until_done(job.start(stream_table(spark, folder, "app_logs", 1))))
     _land([app_logs(spark, b) for b in LOG_BATCHES[2:]], folder)
-    run_until_done(job.start(stream_table(spark, folder, "app_logs", 1)))
+    job.save_progress(spark, run_until_done(job.start(stream_table(spark, folder, "app_logs", 1))))
     expected = activity.first_seen(ingest.startup_rows(ingest.receive_logs(_all_logs(spark, LOG_BATCHES))))
     _same(job.table(spark), expected)
     first = {(r.mid, str(r.log_date)): r.uid for r in job.table(spark).collect()}

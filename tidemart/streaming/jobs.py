@@ -202,14 +202,21 @@ class DauJob:
     (then smallest recv_id) and a running count; the watermark closes a day
     ``lateness`` after it ends and evicts its state. Update mode hands every
     changed device-day to the sink, which upserts it keyed on
-    ``(mid, log_date)`` and partitioned by ``log_date``. Each micro-batch also
-    records how many start-ups it brought and how many of them were of
-    device-days not seen before.
+    ``(mid, log_date)`` and partitioned by ``log_date``.
+
+    Each micro-batch also reports how many start-ups it brought (``before``,
+    counted by ``observe`` on the way in and read from the query progress) and
+    how many of them were of device-days not seen before (``after``). A
+    device-day is new in a batch when the earliest and latest micro-batch time
+    among its rows are both the current one, which the state already knows,
+    so the sink never reads the table back.
     """
 
     root: str
     lateness: str = DEFAULT_LOG_LATENESS
 
+    INPUT_METRIC = "dau_batch_input"
+
     @property
     def table_def(self) -> KeyedTable:
         return KeyedTable(
@@ -219,55 +226,70 @@ class DauJob:
         )
 
     @property
-    def counts_path(self) -> str:
-        return os.path.join(self.root, "batch_counts")
+    def new_counts_path(self) -> str:
+        return os.path.join(self.root, "batch_new_startups")
+
+    @property
+    def input_counts_path(self) -> str:
+        return os.path.join(self.root, "batch_input_startups")
 
     def start(self, logs: DataFrame, trigger: dict | None = None) -> StreamingQuery:
-        spark = logs.sparkSession
         timed = logs.withWatermark("recv_time", self.lateness)
         rest = [c for c in DAU_COLUMNS if c not in DAU_KEY]
-        firsts = ingest.startup_rows(ingest.receive_logs(timed), keep=["recv_time"]).where(
-            F.col("mid").isNotNull()
+        firsts = (
+            ingest.startup_rows(ingest.receive_logs(timed), keep=["recv_time"])
+            .where(F.col("mid").isNotNull())
+            .observe(self.INPUT_METRIC, F.count(F.lit(1)).alias("startups"))
+            .withColumn("batch_time", F.current_timestamp())
         )
         aggregated = firsts.groupBy("mid", F.window("recv_time", "1 day").alias("day")).agg(
             F.min_by(F.struct(*rest, "log_date"), F.struct("ts", "recv_id")).alias("r"),
             F.count(F.lit(1)).alias("startups"),
+            F.min("batch_time").alias("first_batch"),
+            F.max("batch_time").alias("last_batch"),
         )
         updated = aggregated.select(
             "mid", F.col("r.log_date").alias("log_date"),
-            *[F.col(f"r.{c}").alias(c) for c in rest], "startups",
+            *[F.col(f"r.{c}").alias(c) for c in rest], "startups", "first_batch", "last_batch",
         )
         table = self.table_def
+        counts_path = self.new_counts_path
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             batch = batch.persist()
-            days = [r["log_date"] for r in batch.select("log_date").distinct().collect()]
-            seen = table.read(spark).where(F.col("log_date").isin(*days)) if days else None
-            if seen is not None:
-                before_rows = batch.join(
-                    seen.select(*DAU_KEY, F.col("startups").alias("seen")), DAU_KEY, "left"
-                )
-            else:
-                before_rows = batch.withColumn("seen", F.lit(None).cast("bigint"))
-            counts = before_rows.agg(
-                F.coalesce(F.sum(F.col("startups") - F.coalesce("seen", F.lit(0))), F.lit(0)).alias("before"),
-                F.coalesce(F.sum(F.when(F.col("seen").isNull(), F.col("startups"))), F.lit(0)).alias("after"),
-            ).select(F.lit(batch_id).cast("bigint").alias("batch_id"), "before", "after")
-            counts_rows = counts.collect()
-            spark.createDataFrame(counts_rows, "batch_id BIGINT, before BIGINT, after BIGINT") \
-                .withColumn("batch", F.col("batch_id")).write.mode("overwrite") \
-                .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.counts_path)
+            fresh = F.col("first_batch") == F.col("last_batch")
+            counts = batch.agg(
+                F.coalesce(F.sum(F.when(fresh, F.col("startups"))), F.lit(0)).cast("bigint").alias("after")
+            ).select(F.lit(batch_id).cast("bigint").alias("batch_id"), "after")
+            write_partitioned(counts.withColumn("batch", F.col("batch_id")), counts_path, ["batch"])
             table.write_batch(batch, batch_id)
             batch.unpersist()
 
         return _start(updated, "dau", os.path.join(self.root, "_checkpoint"), handle,
                       output_mode="update", trigger=trigger)
 
+    def save_progress(self, spark: SparkSession, progress: list) -> None:
+        """Store each reported micro-batch's input count; a batch reported again
+        replaces its row."""
+        rows = []
+        for p in map(_as_dict, progress):
+            metric = (p.get("observedMetrics") or {}).get(self.INPUT_METRIC)
+            if metric is not None:
+                rows.append((int(p["batchId"]), int(metric["startups"])))
+        if rows:
+            counts = spark.createDataFrame(rows, "batch_id BIGINT, before BIGINT")
+            write_partitioned(counts.withColumn("batch", F.col("batch_id")), self.input_counts_path, ["batch"])
+
     def table(self, spark: SparkSession) -> DataFrame:
         return self.table_def.read(spark).select(*DAU_COLUMNS)
 
     def batch_counts(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.counts_path).select("batch_id", "before", "after")
+        """Per micro-batch: start-ups in (``before``) and those of unseen device-days (``after``)."""
+        before = spark.read.parquet(self.input_counts_path).select("batch_id", "before")
+        after = spark.read.parquet(self.new_counts_path).select("batch_id", "after")
+        return before.join(after, "batch_id", "left").select(
+            "batch_id", "before", F.coalesce("after", F.lit(0)).cast("bigint").alias("after")
+        )
 
 
 # Orders and users -------------------------------------------------------------
