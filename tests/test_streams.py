@@ -202,3 +202,19 @@ def test_batch_jobs_write_partitioned_tables(spark, scratch):
     sale_out = os.path.join(scratch, "sale")
     tables.write_sale_detail_table(spark, folder, sale_out)
     assert any(name.startswith("dt=") for name in os.listdir(sale_out))
+
+
+def test_compaction_keeps_the_view(spark, scratch):
+    folder = _changes_landing(spark, scratch)
+    job = OrderJob(os.path.join(scratch, "orders"))
+    run_until_done(job.start(stream_table(spark, folder, "change_log", 1)))
+    table = order_table(job.root)
+    before = job.table(spark)
+    expected = collections.Counter(normalise([tuple(r) for r in before.collect()]))
+    table.compact(spark, 1)
+    assert table.latest_snapshot(spark) == 1
+    after = collections.Counter(normalise([tuple(r) for r in job.table(spark).collect()]))
+    assert after == expected
+    # Versions now come from the snapshot plus the batches after it.
+    assert table.versions(spark).where("batch <= 1").count() == table.read(
+        spark, table.versions(spark).where("batch <= 1")).count()

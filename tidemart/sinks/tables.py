@@ -8,6 +8,12 @@ wrote before and nothing else. Readers see one row per key: the version the
 table's rule picks (greatest or smallest ordering columns). Replayed rows
 carry the same versions, so replays leave the view unchanged. The key must
 include the date partition column wherever date filters should prune.
+
+``compact`` folds every version up to a batch into a snapshot folder
+``_snapshots/upto=<batch>`` (one row per key); readers then combine the
+latest complete snapshot with the batches after it, so a read aggregates the
+current rows plus a short tail instead of every version ever written. Batch
+folders a snapshot covers can then be removed by the operator of the table.
 """
 
 from __future__ import annotations
@@ -18,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH = "batch"
+SNAPSHOTS = "_snapshots"
+SNAPSHOT_PREFIX = "upto="
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -28,6 +36,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def _file_system(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
     """Write ``df`` under ``path`` partitioned by ``partition_by``, replacing only
     the partitions present in ``df`` (dynamic partition overwrite)."""
@@ -68,20 +82,66 @@ class KeyedTable:
     def exists(self, spark: SparkSession) -> bool:
         return path_exists(spark, self.path)
 
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(
+            *[F.col(c).cast(self.types[c]).alias(c) for c in [*self.columns, *self.hidden]],
+            F.col(BATCH).cast("bigint").alias(BATCH),
+        )
+
+    def latest_snapshot(self, spark: SparkSession) -> int | None:
+        """The batch id covered by the newest complete snapshot, if any."""
+        root, fs = _file_system(spark, f"{self.path}/{SNAPSHOTS}")
+        if not fs.exists(root):
+            return None
+        done = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith(SNAPSHOT_PREFIX) and fs.exists(
+                status.getPath().suffix("/_SUCCESS")
+            ):
+                done.append(int(name[len(SNAPSHOT_PREFIX):]))
+        return max(done) if done else None
+
+    def _batch_versions(self, spark: SparkSession) -> DataFrame | None:
+        _root, fs = _file_system(spark, self.path)
+        has_batches = any(
+            not s.getPath().getName().startswith(("_", "."))
+            for s in fs.listStatus(_root)
+        ) if fs.exists(_root) else False
+        if not has_batches:
+            return None
+        return self._typed(spark.read.option("basePath", self.path).parquet(self.path))
+
     def versions(self, spark: SparkSession) -> DataFrame:
-        """Every stored version with its batch id, typed; empty before the first write."""
+        """Stored versions with their batch id, typed: the newest snapshot and
+        the batches after it; empty before the first write."""
         schema = ", ".join(
             f"`{c}` {self.types[c]}" for c in [*self.columns, *self.hidden]
         ) + f", `{BATCH}` BIGINT"
-        if not self.exists(spark):
-            return spark.createDataFrame([], schema)
-        raw = spark.read.option("basePath", self.path).parquet(self.path)
-        return raw.select(
-            *[F.col(c).cast(t).alias(c) for c, t in (
-                (c, self.types[c]) for c in [*self.columns, *self.hidden]
-            )],
-            F.col(BATCH).cast("bigint").alias(BATCH),
-        )
+        batches = self._batch_versions(spark)
+        upto = self.latest_snapshot(spark)
+        if upto is None:
+            return batches if batches is not None else spark.createDataFrame([], schema)
+        snapshot = self._typed(spark.read.parquet(f"{self.path}/{SNAPSHOTS}/{SNAPSHOT_PREFIX}{upto}"))
+        if batches is None:
+            return snapshot
+        return snapshot.unionByName(batches.where(F.col(BATCH) > F.lit(upto)))
+
+    def compact(self, spark: SparkSession, upto_batch: int) -> str:
+        """Write the current rows as of ``upto_batch`` into a new snapshot folder.
+
+        Nothing is overwritten: a snapshot that already exists is kept as it is.
+        """
+        target = f"{self.path}/{SNAPSHOTS}/{SNAPSHOT_PREFIX}{int(upto_batch)}"
+        if path_exists(spark, f"{target}/_SUCCESS"):
+            return target
+        covered = self.versions(spark).where(F.col(BATCH) <= F.lit(int(upto_batch)))
+        current = self.read(spark, covered).withColumn(BATCH, F.lit(int(upto_batch)).cast("bigint"))
+        writer = current.write.mode("errorifexists")
+        if self.partition:
+            writer = writer.partitionBy(self.partition)
+        writer.parquet(target)
+        return target
 
     def read(self, spark: SparkSession, versions: DataFrame | None = None) -> DataFrame:
         """The current table: one row per key, picked by the ordering rule."""
