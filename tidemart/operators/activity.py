@@ -164,6 +164,13 @@ def active_devices_hourly(routed: DataFrame) -> DataFrame:
     )
 
 
+def dau_by_channel_daily(dau_rows: DataFrame) -> DataFrame:
+    """Daily active devices per day, channel and app version, from the DAU
+    table's rows (each device's first start-up of the day). Summed over
+    channels and versions a day gives its DAU."""
+    return dau_rows.groupBy("log_date", "ch", "vs").agg(F.count(F.lit(1)).alias("dau"))
+
+
 def _change(today, yesterday):
     return F.when(yesterday != 0, (today - yesterday) / yesterday)
 

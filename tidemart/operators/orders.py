@@ -41,6 +41,18 @@ def amount_hour_compare(spark: SparkSession, orders: DataFrame, day: dt.date) ->
     return fill_hours(spark, hourly, ["today", "yesterday"], F.lit(0).cast(AMOUNT))
 
 
+def status_daily(orders: DataFrame) -> DataFrame:
+    """Per creation date and order status: order count and exact amount.
+
+    Orders keep the status they were inserted with (updates are not routed),
+    so this shows the mix of new orders by status as created.
+    """
+    return orders.groupBy("create_date", "order_status").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("total_amount").cast(AMOUNT).alias("order_amount"),
+    )
+
+
 def metric_summary(dau_total: DataFrame, amount_total_df: DataFrame) -> DataFrame:
     """Two rows, both always present: DAU and order amount of one date, as doubles.
 

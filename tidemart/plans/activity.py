@@ -99,6 +99,11 @@ def _routed_devices(received: DataFrame) -> DataFrame:
     )
 
 
+def dau_by_channel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily active devices per channel and app version of the first start-up."""
+    return activity.dau_by_channel_daily(activity.first_seen(_startups(spark, data_dir)))
+
+
 def metric_tiles(
     spark: SparkSession, data_dir: str, day=DEFAULT_DAY, hour: str = DEFAULT_HOUR
 ) -> DataFrame:
@@ -203,3 +208,7 @@ figures AS (
 SELECT metric, CAST(today AS BIGINT) AS today, CAST(yesterday AS BIGINT) AS yesterday,
        CASE WHEN yesterday = 0 THEN NULL ELSE (today - yesterday) / CAST(yesterday AS DOUBLE) END AS change
 FROM figures"""
+
+DAU_BY_CHANNEL_DAILY_SQL = "WITH " + DAU_SQL + """
+SELECT log_date, r.ch AS ch, r.vs AS vs, CAST(count(*) AS BIGINT) AS dau
+FROM dau GROUP BY log_date, r.ch, r.vs"""

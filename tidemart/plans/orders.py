@@ -36,6 +36,11 @@ def metric_summary(spark: SparkSession, data_dir: str, day=DEFAULT_DAY) -> DataF
     return orders.metric_summary(dau, orders.amount_total(_orders(spark, data_dir), day))
 
 
+def order_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and exact amount per creation date and order status."""
+    return orders.status_daily(_orders(spark, data_dir))
+
+
 # Reference SQL (DuckDB) for the default date.
 ORDER_AMOUNT_TOTAL_SQL = "WITH " + ORDERS_SQL + """
 SELECT DATE '2026-12-15' AS create_date,
@@ -61,3 +66,8 @@ SELECT 'dau' AS id, '新增日活' AS name,
 UNION ALL
 SELECT 'order_amount', '交易额',
        CAST(coalesce((SELECT sum(total_amount) FROM orders WHERE create_date = DATE '2026-12-15'), 0) AS DOUBLE)"""
+
+ORDER_STATUS_DAILY_SQL = "WITH " + ORDERS_SQL + """
+SELECT create_date, order_status, CAST(count(*) AS BIGINT) AS orders,
+       CAST(sum(total_amount) AS DECIMAL(26,2)) AS order_amount
+FROM orders GROUP BY create_date, order_status"""
