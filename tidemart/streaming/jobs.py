@@ -397,16 +397,24 @@ ALERT_TYPES = {
 class AlertJob:
     """Detect coupon abuse on the action stream into an alert index.
 
-    Device windows of five minutes sliding by five seconds are aggregated with
-    state; append mode publishes a window only once the watermark has passed
-    its end, so no event can still enter it and a late click still suppresses
-    it, and its state is then evicted. Flagged windows are upserted into the
-    index keyed by alert_id, where a smaller ts never replaces a larger one.
+    The stream keeps each device's actions per bucket: a window of twice the
+    alert window (ten minutes) sliding by one alert window (five minutes).
+    The bucket starting at ``b`` holds every action that the alert windows
+    starting in ``[b, b + 5 min)`` can contain, so each action is kept in two
+    buckets of state instead of sixty window states. Append mode publishes a
+    bucket only once the watermark has passed its end; by then every alert
+    window it owns is closed too, so no event can still enter one and a late
+    click still suppresses it. The sink turns each published bucket into its
+    windows with the batch operators, flags them, and upserts the flagged
+    ones into the index keyed by alert_id, where a smaller ts never replaces
+    a larger one.
     """
 
     root: str
     lateness: str = DEFAULT_LOG_LATENESS
     min_accounts: int = alerts.MIN_ACCOUNTS
+    window_ms: int = alerts.WINDOW_MS
+    pane_ms: int = alerts.PANE_MS
 
     @property
     def index_def(self) -> KeyedTable:
@@ -418,35 +426,28 @@ class AlertJob:
     def start(self, logs: DataFrame, trigger: dict | None = None) -> StreamingQuery:
         timed = logs.withWatermark("recv_time", self.lateness)
         events = ingest.event_rows(ingest.receive_logs(timed), keep=["recv_time"])
-        acts = events.where(F.col("mid").isNotNull() & F.col("evid").isNotNull()).select(
-            "recv_time", "recv_id", "mid", "uid", "evid", "itemid", "ts"
-        )
-        coupon = F.col("evid") == F.lit(alerts.COUPON)
-        windows = acts.groupBy(
-            "mid", F.window("recv_time", f"{alerts.WINDOW_MS // 1000} seconds",
-                            f"{alerts.PANE_MS // 1000} seconds").alias("w")
-        ).agg(
-            F.collect_set(F.when(coupon, F.col("uid"))).alias("uids"),
-            F.collect_set(F.when(coupon, F.col("itemid"))).alias("items"),
-            F.collect_set(F.struct("ts", "evid", "recv_id")).alias("acts"),
-            F.bool_or(F.col("evid") == F.lit(alerts.CLICK)).alias("clicked"),
-        )
-        summary = windows.select(
-            "mid",
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            F.array_sort("uids").alias("uids"),
-            F.array_sort("items").alias("item_ids"),
-            F.transform(F.array_sort("acts"), lambda a: a["evid"]).alias("events"),
-            "clicked",
-        )
+        acts = events.where(F.col("mid").isNotNull() & F.col("evid").isNotNull())
+        window_s = self.window_ms // 1000
+        buckets = acts.groupBy(
+            "mid", F.window("recv_time", f"{2 * window_s} seconds", f"{window_s} seconds").alias("b")
+        ).agg(F.collect_set(F.struct("ts", "evid", "recv_id", "uid", "itemid")).alias("acts"))
         index = self.index_def
-        min_accounts = self.min_accounts
+        min_accounts, window_ms, pane_ms = self.min_accounts, self.window_ms, self.pane_ms
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            index.write_batch(alerts.flag_windows(batch, min_accounts), batch_id)
+            actions = batch.select(
+                "mid",
+                F.floor(F.unix_millis(F.col("b.start")) / F.lit(window_ms)).alias("bucket"),
+                F.explode("acts").alias("a"),
+            ).select("mid", "bucket", "a.*").withColumn(
+                "pane", F.floor(F.col("ts") / F.lit(pane_ms))
+            )
+            gathered = alerts.gather_buckets(alerts.panes(actions))
+            candidates = gathered.where(alerts.bucket_accounts(F.col("panes")) >= F.lit(min_accounts))
+            windows = alerts.windows_from_buckets(candidates, window_ms, pane_ms)
+            index.write_batch(alerts.flag_windows(windows, min_accounts), batch_id)
 
-        return _start(summary, "alerts", os.path.join(self.root, "_checkpoint"), handle,
+        return _start(buckets, "alerts", os.path.join(self.root, "_checkpoint"), handle,
                       trigger=trigger)
 
     def table(self, spark: SparkSession) -> DataFrame:
