@@ -146,13 +146,14 @@ def buyer_columns(users_prefix: str = "u_") -> list[Column]:
     ]
 
 
-def enrich(sales: DataFrame, users: DataFrame) -> DataFrame:
+def enrich(sales: DataFrame, users: DataFrame, keep=()) -> DataFrame:
     """Add the buyer's gender, level and age (days to the sale date / 365,
     truncated). Every sale is kept; an unknown buyer gets nulls.
 
     The user table grows with the shop, so the join strategy is left to
     Catalyst and AQE: a broadcast only below the size threshold, otherwise a
     sort-merge join whose skewed partitions (heavy buyers) AQE splits.
+    ``keep`` names extra sale columns to carry through.
     """
     u = users.select(
         F.col("id").alias("u_id"),
@@ -161,7 +162,7 @@ def enrich(sales: DataFrame, users: DataFrame) -> DataFrame:
         F.col("user_level").alias("u_user_level"),
     )
     joined = sales.join(u, sales["user_id"] == F.col("u_id"), "left")
-    return joined.select(*SALE_COLUMNS, *buyer_columns())
+    return joined.select(*SALE_COLUMNS, *buyer_columns(), *keep)
 
 
 def search(enriched: DataFrame, day: dt.date, keyword: str | None) -> DataFrame:

@@ -36,7 +36,16 @@ def _start(
     handler,
     output_mode: str = "append",
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
+    """Start a foreachBatch query.
+
+    ``state_partitions`` sets the number of state partitions of a query's
+    stateful operators. Spark fixes that number in the checkpoint at the first
+    start, so size it to the cluster rather than to batch shuffles. The
+    streaming query runs on a copy of the session taken at start, so the
+    setting applies to this query only and is restored right after.
+    """
     writer = (
         stream.writeStream.queryName(name)
         .option("checkpointLocation", checkpoint)
@@ -44,7 +53,15 @@ def _start(
         .foreachBatch(handler)
     )
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    if not state_partitions:
+        return writer.start()
+    conf = stream.sparkSession.conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def run_until_done(query: StreamingQuery) -> list[dict]:
@@ -214,6 +231,7 @@ class DauJob:
 
     root: str
     lateness: str = DEFAULT_LOG_LATENESS
+    state_partitions: int | None = None
 
     INPUT_METRIC = "dau_batch_input"
 
@@ -266,7 +284,7 @@ class DauJob:
             batch.unpersist()
 
         return _start(updated, "dau", os.path.join(self.root, "_checkpoint"), handle,
-                      output_mode="update", trigger=trigger)
+                      output_mode="update", trigger=trigger, state_partitions=self.state_partitions)
 
     def save_progress(self, spark: SparkSession, progress: list) -> None:
         """Store each reported micro-batch's input count; a batch reported again
@@ -415,6 +433,7 @@ class AlertJob:
     min_accounts: int = alerts.MIN_ACCOUNTS
     window_ms: int = alerts.WINDOW_MS
     pane_ms: int = alerts.PANE_MS
+    state_partitions: int | None = None
 
     @property
     def index_def(self) -> KeyedTable:
@@ -448,7 +467,7 @@ class AlertJob:
             index.write_batch(alerts.flag_windows(windows, min_accounts), batch_id)
 
         return _start(buckets, "alerts", os.path.join(self.root, "_checkpoint"), handle,
-                      trigger=trigger)
+                      trigger=trigger, state_partitions=self.state_partitions)
 
     def table(self, spark: SparkSession) -> DataFrame:
         return self.index_def.read(spark)
@@ -483,6 +502,7 @@ class SaleDetailJob:
     users_root: str
     lateness: str = DEFAULT_CHANGE_LATENESS
     seconds: int = sales.MATCH_SECONDS
+    state_partitions: int | None = None
 
     def _table(self, name: str, columns: list[str]) -> KeyedTable:
         return KeyedTable(
@@ -532,15 +552,14 @@ class SaleDetailJob:
         def handle(batch: DataFrame, batch_id: int) -> None:
             batch = batch.persist()
             plain.write_batch(batch, batch_id)
-            known = users.read(spark).select(*changes.USER_COLUMNS)
-            enriched_rows = sales.enrich(batch, known).join(
-                batch.select("order_detail_id", "o_version", "l_version"), "order_detail_id"
-            )
+            buyers = batch.select(F.col("user_id").alias("id")).distinct()
+            known = users.read(spark, users.versions(spark).join(buyers, "id", "left_semi"))
+            enriched_rows = sales.enrich(batch, known, keep=["o_version", "l_version"])
             enriched.write_batch(enriched_rows, batch_id)
             batch.unpersist()
 
         return _start(pairs, "sale_detail", os.path.join(self.root, "_checkpoint"), handle,
-                      trigger=trigger)
+                      trigger=trigger, state_partitions=self.state_partitions)
 
     def table(self, spark: SparkSession) -> DataFrame:
         return self._table("sale_detail", sales.ENRICHED_COLUMNS).read(spark).select(
