@@ -31,7 +31,7 @@ from tidemart.streaming import (
     late_rows,
     run_until_done,
 )
-from tidemart.streaming.jobs import order_table
+from tidemart.streaming.jobs import order_table, user_table
 
 
 def _same(a, b):
@@ -138,13 +138,14 @@ def _all_changes(spark):
 def test_order_and_user_streams_equal_batch_and_ignore_replays(spark, scratch):
     folder = _changes_landing(spark, scratch)
     orders_job = OrderJob(os.path.join(scratch, "orders"))
-    users_job = UserSnapshotJob(os.path.join(scratch, "users"))
+    users_job = UserSnapshotJob(os.path.join(scratch, "users"), compact_every=2)
     run_until_done(orders_job.start(stream_table(spark, folder, "change_log", 1)))
     run_until_done(users_job.start(stream_table(spark, folder, "change_log", 1)))
     routed = changes.route_changes(_all_changes(spark))
     _same(orders_job.table(spark), changes.order_cleanse(routed))
     _same(orders_job.rejects(spark), changes.order_rejects(routed))
     _same(users_job.table(spark), changes.user_snapshot(routed))
+    assert user_table(users_job.root).latest_snapshot(spark) == 1
     # A replayed batch is written again under its id and changes nothing.
     before = orders_job.table(spark).collect()
     table = order_table(orders_job.root)

@@ -1,6 +1,6 @@
 """Column expressions shared by the operators. All run inside the JVM."""
 
-from tidemart.functions.json import json_field, json_object, stamped_message
+from tidemart.functions.json import json_object, stamped_message
 from tidemart.functions.text import (
     decimal_text_ok,
     mask_prefix,
@@ -22,7 +22,6 @@ __all__ = [
     "contains_all_terms",
     "decimal_text_ok",
     "epoch_ms",
-    "json_field",
     "json_object",
     "mask_prefix",
     "plain_int_text_ok",

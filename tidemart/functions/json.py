@@ -1,8 +1,8 @@
 """JSON handling on Spark's VARIANT type.
 
-A received body is parsed once into a VARIANT. VARIANT keeps the JSON type of
-every value, so a stamped message can be written back with numbers still
-numbers and strings still strings, and any key can be read as text.
+A received body is checked once with ``try_parse_json``. VARIANT keeps the
+JSON type of every value, so a stamped message can be written back with
+numbers still numbers and strings still strings.
 """
 
 from __future__ import annotations
@@ -28,16 +28,6 @@ def json_object(text: Column) -> Column:
     )
 
 
-def json_field(obj: Column, key: str) -> Column:
-    """The value under ``key`` as text.
-
-    A JSON string comes back as is, a number as its decimal text (41 gives
-    '41'), a nested value as its JSON text, and an absent key or a JSON null
-    as null.
-    """
-    return F.try_variant_get(obj, f"$.{key}", "string")
-
-
 def stamped_message(obj: Column, ts_ms: Column, key: str = "ts") -> Column:
     """JSON text of ``obj`` with ``key`` set to ``ts_ms``.
 

@@ -73,11 +73,17 @@ class KeyedTable:
     partition: str | None = None
     hidden: list[str] = field(default_factory=list)
 
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Write one micro-batch's rows; a retry of the batch replaces them."""
+    def write_batch(self, rows: DataFrame, batch_id: int, compact_every: int = 0) -> None:
+        """Write one micro-batch's rows; a retry of the batch replaces them.
+
+        With ``compact_every`` set, every that many batches the table is also
+        compacted up to this batch, so readers keep aggregating a bounded tail.
+        """
         stored = rows.select(*self.columns, *self.hidden).withColumn(BATCH, F.lit(int(batch_id)))
         parts = [self.partition, BATCH] if self.partition else [BATCH]
         write_partitioned(stored, self.path, parts)
+        if compact_every and (int(batch_id) + 1) % compact_every == 0:
+            self.compact(rows.sparkSession, int(batch_id))
 
     def exists(self, spark: SparkSession) -> bool:
         return path_exists(spark, self.path)

@@ -6,7 +6,8 @@ it; ``table`` reads the job's current output. Jobs share the batch operators:
 the same code decodes, routes, validates and picks rows in both modes.
 
 Event time is the receive time for app logs and the arrival time for change
-envelopes. ``lateness`` is the watermark delay: rows older than the watermark
+envelopes. Jobs that upsert keyed tables take ``compact_every``: every that
+many micro-batches the table is folded into a snapshot, so reads stay bounded. ``lateness`` is the watermark delay: rows older than the watermark
 are dropped by stateful operators and counted in the query progress
 (``numRowsDroppedByWatermark``), which ``late_rows`` reports.
 """
@@ -232,6 +233,7 @@ class DauJob:
     root: str
     lateness: str = DEFAULT_LOG_LATENESS
     state_partitions: int | None = None
+    compact_every: int = 0
 
     INPUT_METRIC = "dau_batch_input"
 
@@ -272,6 +274,7 @@ class DauJob:
         )
         table = self.table_def
         counts_path = self.new_counts_path
+        compact_every = self.compact_every
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             batch = batch.persist()
@@ -280,7 +283,7 @@ class DauJob:
                 F.coalesce(F.sum(F.when(fresh, F.col("startups"))), F.lit(0)).cast("bigint").alias("after")
             ).select(F.lit(batch_id).cast("bigint").alias("batch_id"), "after")
             write_partitioned(counts.withColumn("batch", F.col("batch_id")), counts_path, ["batch"])
-            table.write_batch(batch, batch_id)
+            table.write_batch(batch, batch_id, compact_every)
             batch.unpersist()
 
         return _start(updated, "dau", os.path.join(self.root, "_checkpoint"), handle,
@@ -353,9 +356,11 @@ class OrderJob:
     """
 
     root: str
+    compact_every: int = 0
 
     def start(self, change_log: DataFrame, trigger: dict | None = None) -> StreamingQuery:
         orders, rejects = order_table(self.root), reject_table(os.path.join(self.root, "rejects"))
+        compact_every = self.compact_every
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             routed = changes.route_changes(batch, [changes.NEW_ORDER]).persist()
@@ -367,8 +372,8 @@ class OrderJob:
                 F.substring("create_time", 12, 2).alias("create_hour"),
                 "change_seq", "pos", "arrival_time",
             )
-            orders.write_batch(cleansed, batch_id)
-            rejects.write_batch(checked.where(F.col("reason").isNotNull()), batch_id)
+            orders.write_batch(cleansed, batch_id, compact_every)
+            rejects.write_batch(checked.where(F.col("reason").isNotNull()), batch_id, compact_every)
             routed.unpersist()
 
         return _start(change_log, "orders", os.path.join(self.root, "_checkpoint"), handle,
@@ -388,13 +393,15 @@ class UserSnapshotJob:
     order; replays change nothing."""
 
     root: str
+    compact_every: int = 0
 
     def start(self, change_log: DataFrame, trigger: dict | None = None) -> StreamingQuery:
         users = user_table(self.root)
+        compact_every = self.compact_every
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             versions = changes.user_versions(changes.route_changes(batch, [changes.USER_INFO]))
-            users.write_batch(versions, batch_id)
+            users.write_batch(versions, batch_id, compact_every)
 
         return _start(change_log, "users", os.path.join(self.root, "_checkpoint"), handle,
                       trigger=trigger)
@@ -434,6 +441,7 @@ class AlertJob:
     window_ms: int = alerts.WINDOW_MS
     pane_ms: int = alerts.PANE_MS
     state_partitions: int | None = None
+    compact_every: int = 0
 
     @property
     def index_def(self) -> KeyedTable:
@@ -452,6 +460,7 @@ class AlertJob:
         ).agg(F.collect_set(F.struct("ts", "evid", "recv_id", "uid", "itemid")).alias("acts"))
         index = self.index_def
         min_accounts, window_ms, pane_ms = self.min_accounts, self.window_ms, self.pane_ms
+        compact_every = self.compact_every
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             actions = batch.select(
@@ -464,7 +473,7 @@ class AlertJob:
             gathered = alerts.gather_buckets(alerts.panes(actions))
             candidates = gathered.where(alerts.bucket_accounts(F.col("panes")) >= F.lit(min_accounts))
             windows = alerts.windows_from_buckets(candidates, window_ms, pane_ms)
-            index.write_batch(alerts.flag_windows(windows, min_accounts), batch_id)
+            index.write_batch(alerts.flag_windows(windows, min_accounts), batch_id, compact_every)
 
         return _start(buckets, "alerts", os.path.join(self.root, "_checkpoint"), handle,
                       trigger=trigger, state_partitions=self.state_partitions)
@@ -503,6 +512,7 @@ class SaleDetailJob:
     lateness: str = DEFAULT_CHANGE_LATENESS
     seconds: int = sales.MATCH_SECONDS
     state_partitions: int | None = None
+    compact_every: int = 0
 
     def _table(self, name: str, columns: list[str]) -> KeyedTable:
         return KeyedTable(
@@ -548,14 +558,15 @@ class SaleDetailJob:
         plain = self._table("sale_detail_plain", sales.SALE_COLUMNS)
         enriched = self._table("sale_detail", sales.ENRICHED_COLUMNS)
         users = user_table(self.users_root)
+        compact_every = self.compact_every
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             batch = batch.persist()
-            plain.write_batch(batch, batch_id)
+            plain.write_batch(batch, batch_id, compact_every)
             buyers = batch.select(F.col("user_id").alias("id")).distinct()
             known = users.read(spark, users.versions(spark).join(buyers, "id", "left_semi"))
             enriched_rows = sales.enrich(batch, known, keep=["o_version", "l_version"])
-            enriched.write_batch(enriched_rows, batch_id)
+            enriched.write_batch(enriched_rows, batch_id, compact_every)
             batch.unpersist()
 
         return _start(pairs, "sale_detail", os.path.join(self.root, "_checkpoint"), handle,
