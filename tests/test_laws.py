@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from tidemart.operators import changes as change_ops
 from tidemart.plans import activity, alerts, changes, ingest, orders, sales
 from tidemart.sources import APP_LOGS, read_table
 
@@ -31,12 +32,21 @@ def test_every_receipt_is_routed_or_rejected_once(spark, odd):
 
 def test_every_routed_order_and_line_is_accepted_or_rejected(spark, odd):
     route = changes.change_route(spark, odd)
-    new_orders = route.where(F.col("topic") == "new_order").count()
-    order_ids = {r.id for r in changes.order_cleanse(spark, odd).collect()}
-    rejected = changes.order_rejects(spark, odd).count()
-    assert rejected < new_orders and len(order_ids) <= new_orders - rejected
-    lines = route.where(F.col("topic") == "order_detail").count()
-    assert changes.order_line_rejects(spark, odd).count() + changes.order_line_decode(spark, odd).count() <= lines
+    messages = changes.routed(spark, odd)
+
+    def keys(df):
+        return {(r.change_seq, r.pos) for r in df.select("change_seq", "pos").distinct().collect()}
+
+    for topic, checks, rejects in [
+        ("new_order", change_ops.check_orders, changes.order_rejects),
+        ("order_detail", change_ops.check_lines, changes.order_line_rejects),
+    ]:
+        routed_keys = keys(route.where(F.col("topic") == topic))
+        rejected = keys(rejects(spark, odd))
+        accepted = keys(checks(messages).where(F.col("reason").isNull()))
+        assert rejected.isdisjoint(accepted) and rejected | accepted == routed_keys
+    accepted_ids = {r.id for r in change_ops.check_orders(messages).where(F.col("reason").isNull()).collect()}
+    assert {r.id for r in changes.order_cleanse(spark, odd).collect()} == accepted_ids
 
 
 def test_hourly_figures_sum_to_the_totals(spark, odd):
