@@ -16,7 +16,7 @@ where its texts are scored. A word model for comparison travels the same way.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -44,7 +44,7 @@ DISCOUNT = 0.5
 SHARED_BYTES = 2
 
 
-def chunks(texts: list[bytes]) -> Iterator[list[bytes]]:
+def chunks(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
     """Consecutive texts of about ``CHUNK_BYTES`` together."""
     chunk, size = [], 0
     for text in texts:
@@ -78,8 +78,9 @@ def words_of(text: bytes) -> list[bytes]:
     return text.split() + [END]
 
 
-def normalised(text: bytes) -> bytes:
-    return b" ".join(text.lower().split())
+def normalised(texts: pa.ChunkedArray, rows: Iterable[int]) -> Iterator[bytes]:
+    """Texts as the models read them, one at a time."""
+    return (b" ".join(texts[row].as_py().lower().split()) for row in rows)
 
 
 def word_keys(words: list[bytes]) -> np.ndarray:
@@ -88,25 +89,20 @@ def word_keys(words: list[bytes]) -> np.ndarray:
     return (hashes | WORD_KEY).view(np.int64)
 
 
-def batch_keys(texts: list[bytes], learn: list[bool]) -> tuple[np.ndarray, np.ndarray]:
+def batch_keys(texts: pa.ChunkedArray, learn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys of a batch, and how often each occurs in texts to learn from."""
-    grams, words = [], Counter()
-    for taught in (True, False):
-        for chunk in chunks([t for t, use in zip(texts, learn) if use == taught]):
-            counted = pc.value_counts(pa.array(gram_keys(chunk)[0]))
-            grams.append(pa.table({
-                "key": counted.field("values"),
-                "times": pc.multiply(counted.field("counts"), int(taught)),
-            }))
-            for text in chunk:
-                if taught:
-                    words.update(words_of(text))
-                else:
-                    words.update(dict.fromkeys(words_of(text), 0))
-    table = pa.concat_tables(grams).group_by("key").aggregate([("times", "sum")])
-    times = np.fromiter(words.values(), np.int64, len(words))
-    return (np.concatenate([table["key"].to_numpy(), word_keys(list(words))]),
-            np.concatenate([table["times_sum"].to_numpy(), times]))
+    counted = []
+    for taught in (1, 0):
+        for chunk in chunks(normalised(texts, np.flatnonzero(learn == taught).tolist())):
+            grams = pc.value_counts(pa.array(gram_keys(chunk)[0]))
+            words = Counter(word for text in chunk for word in words_of(text))
+            for keys, times in (
+                (grams.field("values").to_numpy(), grams.field("counts").to_numpy()),
+                (word_keys(list(words)), np.fromiter(words.values(), np.int64, len(words))),
+            ):
+                counted.append(pa.table({"key": keys, "times": times * taught}))
+    table = pa.concat_tables(counted).group_by("key").aggregate([("times", "sum")])
+    return table["key"].to_numpy(), table["times_sum"].to_numpy()
 
 
 class Level(NamedTuple):
@@ -167,32 +163,30 @@ def log_probabilities(keys: np.ndarray, levels: list[Level]) -> np.ndarray:
 
 
 def batch_scores(
-    texts: list[bytes], keys: np.ndarray, values: np.ndarray, tokens: int, distinct: int
+    texts: pa.ChunkedArray, keys: np.ndarray, values: np.ndarray, tokens: int, distinct: int
 ) -> dict[str, np.ndarray]:
     """Scores of a batch of texts, given the answers to its keys.
 
     An answer is a log probability for a context, and a count for a word.
     """
-    grams = keys >= 0
-    known, answers = pa.array(keys[grams]), values[grams]
-    counts = dict(zip(keys[~grams].tolist(), values[~grams].tolist()))
-    number: dict[bytes, float] = {}
-    scores = []
-    words = np.zeros((len(texts), 3))
-    row = 0
-    for chunk in chunks(texts):
+    known = pa.array(keys)
+
+    def answers(wanted: np.ndarray) -> np.ndarray:
+        return values[pc.index_in(pa.array(wanted), known).to_numpy()]
+
+    columns: list[list] = [[], [], [], []]
+    for chunk in chunks(normalised(texts, range(len(texts)))):
         wanted, ends = gram_keys(chunk)
-        logs = answers[pc.index_in(pa.array(wanted), known).to_numpy()]
-        scores.append(np.add.reduceat(logs, np.concatenate([[0], ends[:-1]])))
-        new = list({word for text in chunk for word in words_of(text)} - number.keys())
-        number.update(zip(new, map(counts.__getitem__, word_keys(new).tolist())))
+        columns[3] += np.add.reduceat(answers(wanted), np.concatenate([[0], ends[:-1]])).tolist()
+        words = list({word for text in chunk for word in words_of(text)})
+        count = dict(zip(words, answers(word_keys(words)).tolist()))
         for text in chunk:
-            seen = np.array([number[word] for word in words_of(text)])
-            base = np.log10((seen + SMOOTHING) / (tokens + SMOOTHING * (distinct + 1))).sum()
-            words[row] = len(seen), (seen > 0).sum(), base
-            row += 1
-    return {"n_tokens": words[:, 0].astype(np.int64), "n_known": words[:, 1].astype(np.int64),
-            "base_score": words[:, 2], "score": np.concatenate(scores)}
+            seen = np.array([count[word] for word in words_of(text)])
+            columns[0].append(len(seen))
+            columns[1].append(int((seen > 0).sum()))
+            columns[2].append(
+                np.log10((seen + SMOOTHING) / (tokens + SMOOTHING * (distinct + 1))).sum())
+    return dict(zip(("n_tokens", "n_known", "base_score", "score"), map(np.array, columns)))
 
 
 def score_texts(
@@ -220,8 +214,8 @@ def score_texts(
     )
 
     def list_keys(batch: pa.Table) -> pa.Table:
-        learn = [not out for out in batch["held_out"].to_pylist()]
-        keys, times = batch_keys([normalised(t) for t in batch["text"].to_pylist()], learn)
+        learn = ~batch["held_out"].to_numpy()
+        keys, times = batch_keys(batch["text"], learn)
         number = np.full(len(keys), batch["batch"][0].as_py(), np.int64)
         return pa.table({"batch": number, "key": keys, "times": times})
 
@@ -252,9 +246,8 @@ def score_texts(
     answers = predicted.unionByName(word.select("key", F.col("times").cast("double").alias("value")))
 
     def score(batch: pa.Table, answered: pa.Table) -> pa.Table:
-        scored = batch_scores([normalised(t) for t in batch["text"].to_pylist()],
-                              answered["key"].to_numpy(), answered["value"].to_numpy(),
-                              tokens, distinct)
+        scored = batch_scores(batch["text"], answered["key"].to_numpy(),
+                              answered["value"].to_numpy(), tokens, distinct)
         return pa.table({"id": batch["id"], "held_out": batch["held_out"],
                          "train_tokens": np.full(len(batch), tokens, np.int64), **scored})
 
