@@ -15,7 +15,6 @@ where its texts are scored. A word model for comparison travels the same way.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -33,6 +32,7 @@ MARK = 0xFF
 SYMBOLS = 256
 BATCH_BYTES = 32 << 20
 CHUNK_BYTES = 1 << 20
+MERGED_TABLES = 16
 #: Texts end with one token that no word can equal.
 END = b"\n"
 SMOOTHING = 0.1
@@ -73,9 +73,15 @@ def gram_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return keys[kept], np.cumsum(lengths + 1)
 
 
-def words_of(text: bytes) -> list[bytes]:
-    """Tokens of the word model: the words of a normalised text, then the end."""
-    return text.split() + [END]
+def tokens_of(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Tokens of the word model: each text's words, then the end; and where each text's end."""
+    tokens: list[bytes] = []
+    ends = []
+    for text in texts:
+        tokens += text.split()
+        tokens.append(END)
+        ends.append(len(tokens))
+    return pa.array(tokens, pa.binary()).dictionary_encode(), np.array(ends, np.int64)
 
 
 def normalised(texts: pa.ChunkedArray, rows: Iterable[int]) -> Iterator[bytes]:
@@ -89,20 +95,30 @@ def word_keys(words: list[bytes]) -> np.ndarray:
     return (hashes | WORD_KEY).view(np.int64)
 
 
+def merged(tables: list[pa.Table]) -> pa.Table:
+    """One row per key, with its occurrences added up."""
+    total = pa.concat_tables(tables).group_by("key").aggregate([("times", "sum")])
+    return total.rename_columns(["key", "times"])
+
+
 def batch_keys(texts: pa.ChunkedArray, learn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys of a batch, and how often each occurs in texts to learn from."""
     counted = []
     for taught in (1, 0):
         for chunk in chunks(normalised(texts, np.flatnonzero(learn == taught).tolist())):
             grams = pc.value_counts(pa.array(gram_keys(chunk)[0]))
-            words = Counter(word for text in chunk for word in words_of(text))
+            tokens = tokens_of(chunk)[0]
+            times = np.bincount(tokens.indices.to_numpy())
             for keys, times in (
                 (grams.field("values").to_numpy(), grams.field("counts").to_numpy()),
-                (word_keys(list(words)), np.fromiter(words.values(), np.int64, len(words))),
+                (word_keys(tokens.dictionary.to_pylist()), times),
             ):
                 counted.append(pa.table({"key": keys, "times": times * taught}))
-    table = pa.concat_tables(counted).group_by("key").aggregate([("times", "sum")])
-    return table["key"].to_numpy(), table["times_sum"].to_numpy()
+            if len(counted) >= MERGED_TABLES:
+                counted = [merged(counted)]
+                pa.default_memory_pool().release_unused()
+    table = merged(counted)
+    return table["key"].to_numpy(), table["times"].to_numpy()
 
 
 class Level(NamedTuple):
@@ -169,24 +185,29 @@ def batch_scores(
 
     An answer is a log probability for a context, and a count for a word.
     """
-    known = pa.array(keys)
+    order = np.argsort(keys)
+    keys, values = keys[order], values[order]
 
     def answers(wanted: np.ndarray) -> np.ndarray:
-        return values[pc.index_in(pa.array(wanted), known).to_numpy()]
+        distinct_keys = pa.array(wanted).dictionary_encode()
+        found = values[np.searchsorted(keys, distinct_keys.dictionary.to_numpy())]
+        return found[distinct_keys.indices.to_numpy()]
 
-    columns: list[list] = [[], [], [], []]
+    columns: list[list[np.ndarray]] = []
     for chunk in chunks(normalised(texts, range(len(texts)))):
-        wanted, ends = gram_keys(chunk)
-        columns[3] += np.add.reduceat(answers(wanted), np.concatenate([[0], ends[:-1]])).tolist()
-        words = list({word for text in chunk for word in words_of(text)})
-        count = dict(zip(words, answers(word_keys(words)).tolist()))
-        for text in chunk:
-            seen = np.array([count[word] for word in words_of(text)])
-            columns[0].append(len(seen))
-            columns[1].append(int((seen > 0).sum()))
-            columns[2].append(
-                np.log10((seen + SMOOTHING) / (tokens + SMOOTHING * (distinct + 1))).sum())
-    return dict(zip(("n_tokens", "n_known", "base_score", "score"), map(np.array, columns)))
+        wanted, gram_ends = gram_keys(chunk)
+        words, ends = tokens_of(chunk)
+        seen = answers(word_keys(words.dictionary.to_pylist()))[words.indices.to_numpy()]
+        logs = np.log10((seen + SMOOTHING) / (tokens + SMOOTHING * (distinct + 1)))
+        starts = np.concatenate([[0], ends[:-1]])
+        columns.append([
+            ends - starts, np.add.reduceat((seen > 0).astype(np.int64), starts),
+            np.add.reduceat(logs, starts),
+            np.add.reduceat(answers(wanted), np.concatenate([[0], gram_ends[:-1]])),
+        ])
+    pa.default_memory_pool().release_unused()
+    names = ("n_tokens", "n_known", "base_score", "score")
+    return dict(zip(names, map(np.concatenate, zip(*columns))))
 
 
 def score_texts(
