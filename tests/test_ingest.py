@@ -27,8 +27,9 @@ def test_stamp_replaces_client_ts_and_routes(spark):
 
 def test_rejects_every_line_that_is_not_one_object(spark):
     bad = ['', '{"type": "st', 'log=%7B%22type%22', '[{"a": 1}]', '"text"', '42',
-           '{"a": 1} trailing', 'null']
-    good = ['  {"mid": "m"}\n', '{"mid": "\\u00e7a"}']
+           '{"a": 1} trailing', 'null', '{"a":1}{"b":2}', '{"a":1}}', '{"a":1},{"b":2}',
+           '{"a":1}],{"b":2}', '{"a":1}},{"b":2}', '{"a":1}],[{}', '{"a":1},"b":{}', '{"a":[1]} ] {}']
+    good = ['  {"mid": "m"}\n', '{"mid": "\\u00e7a", "ids": [[{}], {"a": []}]}']
     logs = app_logs(spark, [(i, "2024-01-15 10:00:00", t) for i, t in enumerate(bad + good)])
     rejected = {r.recv_id for r in ingest.log_rejects(logs).collect()}
     routed = {r.recv_id for r in ingest.log_collect(logs).collect()}

@@ -17,14 +17,20 @@ JSON_WHITESPACE = " \t\n\r"
 def json_object(text: Column) -> Column:
     """VARIANT of ``text`` when it is exactly one JSON object, else null.
 
-    ``try_parse_json`` rejects invalid and truncated text but stops after the
-    first complete value, so the body is also required to start with ``{``
-    and end with ``}`` once JSON white space is trimmed. That rejects arrays,
-    scalars and trailing text.
+    ``try_parse_json`` stops after the first complete value and ignores what
+    follows. The text is therefore parsed as the only element of an array, so
+    that a second value or a surplus brace breaks the array or lengthens it.
+    Only a ``]`` right after the object could end that array early; a text with
+    a ``]`` must also parse as a field of an object, where it could not.
     """
     body = F.btrim(text, F.lit(JSON_WHITESPACE))
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    field = F.try_parse_json(F.concat(F.lit('{"field":'), text, F.lit("}")))
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    whole = ~text.contains("]") | field.isNotNull()
     return F.when(
-        body.startswith("{") & body.endswith("}"), F.try_parse_json(text)
+        body.startswith("{") & body.endswith("}") & alone & whole,
+        F.try_variant_get(listed, "$[0]", "variant"),
     )
 
 
