@@ -146,6 +146,17 @@ def buyer_columns(users_prefix: str = "u_") -> list[Column]:
     ]
 
 
+def _with_buyer(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """Join the current user of each row's ``user_id``, if known."""
+    u = users.select(
+        F.col("id").alias("u_id"),
+        F.col("gender").alias("u_gender"),
+        F.col("birthday").alias("u_birthday"),
+        F.col("user_level").alias("u_user_level"),
+    )
+    return rows.join(u, rows["user_id"] == F.col("u_id"), "left")
+
+
 def enrich(sales: DataFrame, users: DataFrame, keep=()) -> DataFrame:
     """Add the buyer's gender, level and age (days to the sale date / 365,
     truncated). Every sale is kept; an unknown buyer gets nulls.
@@ -155,14 +166,7 @@ def enrich(sales: DataFrame, users: DataFrame, keep=()) -> DataFrame:
     sort-merge join whose skewed partitions (heavy buyers) AQE splits.
     ``keep`` names extra sale columns to carry through.
     """
-    u = users.select(
-        F.col("id").alias("u_id"),
-        F.col("gender").alias("u_gender"),
-        F.col("birthday").alias("u_birthday"),
-        F.col("user_level").alias("u_user_level"),
-    )
-    joined = sales.join(u, sales["user_id"] == F.col("u_id"), "left")
-    return joined.select(*SALE_COLUMNS, *buyer_columns(), *keep)
+    return _with_buyer(sales, users).select(*SALE_COLUMNS, *buyer_columns(), *keep)
 
 
 def search(enriched: DataFrame, day: dt.date, keyword: str | None) -> DataFrame:
@@ -247,21 +251,20 @@ def gender_shares(matches: DataFrame) -> DataFrame:
     return _shares(counts, labels, "gender")
 
 
-def user_sku_daily(enriched: DataFrame, skus: DataFrame) -> DataFrame:
+def user_sku_daily(sales: DataFrame, users: DataFrame, skus: DataFrame) -> DataFrame:
     """Per (dt, user_id, sku_id): quantity, distinct orders and exact amount,
     with buyer attributes and the product's brand and categories.
 
-    Aggregation runs first (partial, map-side), so the product join sees one
-    row per group.
+    Plain sales are aggregated first (partial, map-side), so the buyer and
+    product joins see one row per group and a heavy buyer's sales never meet
+    in one task.
     """
-    groups = enriched.groupBy("dt", "user_id", "sku_id").agg(
-        F.max("user_gender").alias("user_gender"),
-        F.max("user_age").alias("user_age"),
-        F.max("user_level").alias("user_level"),
+    totals = sales.groupBy("dt", "user_id", "sku_id").agg(
         F.sum("sku_num").cast("bigint").alias("sku_num"),
         F.count_distinct("order_id").alias("order_count"),
         F.sum(F.col("sku_price") * F.col("sku_num")).cast("decimal(38,2)").alias("order_amount"),
     )
+    groups = _with_buyer(totals, users).select(*totals.columns, *buyer_columns())
     products = skus.select(
         F.col("sku_id").alias("p_sku_id"), "spu_id", F.col("sku_name"), "tm_id",
         "category1_name", "category2_name", "category3_name",

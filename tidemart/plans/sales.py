@@ -88,7 +88,7 @@ def sale_gender_shares(
 def user_sku_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per day, buyer and product with buyer and product attributes."""
     return sales.user_sku_daily(
-        sale_detail_enriched(spark, data_dir), read_table(spark, data_dir, SKU_INFO)
+        sale_detail(spark, data_dir), _users(spark, data_dir), read_table(spark, data_dir, SKU_INFO)
     )
 
 
