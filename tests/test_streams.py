@@ -219,3 +219,17 @@ def test_compaction_keeps_the_view(spark, scratch):
     # Versions now come from the snapshot plus the batches after it.
     assert table.versions(spark).where("batch <= 1").count() == table.read(
         spark, table.versions(spark).where("batch <= 1")).count()
+
+
+def test_every_progress_report_is_returned(spark, scratch):
+    """Spark itself keeps only the last reports of a query."""
+    folder = _logs_landing(spark, scratch, LOG_BATCHES)
+    name = "spark.sql.streaming.numRecentProgressUpdates"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "2")
+    try:
+        job = DauJob(os.path.join(scratch, "dau"))
+        reports = run_until_done(job.start(stream_table(spark, folder, "app_logs", 1)))
+    finally:
+        spark.conf.set(name, before)
+    assert {int(r["batchId"]) for r in reports} >= set(range(len(LOG_BATCHES)))

@@ -16,11 +16,12 @@ from __future__ import annotations
 
 import json
 import os
+import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from tidemart.operators import alerts, changes, ingest, sales
 from tidemart.operators.activity import DAU_COLUMNS, DAU_KEY
@@ -28,6 +29,8 @@ from tidemart.sinks import KeyedTable, path_exists, write_partitioned
 
 DEFAULT_LOG_LATENESS = "2 days"
 DEFAULT_CHANGE_LATENESS = "2 hours"
+# How long to wait for a finished query's last progress reports.
+LISTENER_SECONDS = 30
 
 
 def _start(
@@ -65,10 +68,44 @@ def _start(
         conf.set("spark.sql.shuffle.partitions", previous)
 
 
+class _ProgressLog(StreamingQueryListener):
+    """Keeps every progress report of one query; the query itself keeps only the last ones."""
+
+    def __init__(self, query_id: str):
+        self.query_id = query_id
+        self.reports: list[dict] = []
+        self.ended = threading.Event()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        if str(event.progress.id) == self.query_id:
+            self.reports.append(json.loads(event.progress.json))
+
+    def onQueryTerminated(self, event) -> None:
+        if str(event.id) == self.query_id:
+            self.ended.set()
+
+
 def run_until_done(query: StreamingQuery) -> list[dict]:
-    """Wait for an ``availableNow`` query to finish; returns its progress reports."""
-    query.awaitTermination()
-    return list(query.recentProgress)
+    """Wait for an ``availableNow`` query to finish; returns all its progress reports."""
+    streams = SparkSession.active().streams
+    log = _ProgressLog(query.id)
+    streams.addListener(log)
+    try:
+        reports = list(map(_as_dict, query.recentProgress))  # of before the log began
+        running = query.isActive
+        query.awaitTermination()
+        if running:
+            log.ended.wait(LISTENER_SECONDS)
+        reports += [*log.reports, *map(_as_dict, query.recentProgress)]
+    finally:
+        streams.removeListener(log)
+    return list({int(report["batchId"]): report for report in reports}.values())
 
 
 def _as_dict(progress) -> dict:
