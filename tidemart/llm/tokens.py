@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 
 CHUNK_BYTES = 1 << 16
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 500_000
 WHITE_SPACE = b" \t\n\v\f\r"
 WORD_END = "\0"
 PLAIN_WORD = re.compile(r"[!-~À-ÿ]+")
@@ -64,7 +64,6 @@ class WordEncoder:
         self.merges = tiktoken.Encoding(
             os.path.basename(path), pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={}
         )
-        self.known_parts: dict[str, list[int]] = {}
 
     def encode(self, word: bytes) -> list[int]:
         """Ids of one word without white space."""
@@ -73,11 +72,7 @@ class WordEncoder:
             return self.tokenizer.encode(text, add_special_tokens=False).ids
         ids: list[int] = []
         for part in self.parts.findall(text.lower()):
-            if (found := self.known_parts.get(part)) is None:
-                if len(self.known_parts) >= WORDS_KEPT:
-                    self.known_parts.clear()
-                found = self.known_parts[part] = self.merges.encode_ordinary(part + WORD_END)
-            ids += found
+            ids += self.merges.encode_ordinary(part + WORD_END)
         return ids
 
 
