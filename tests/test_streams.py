@@ -18,7 +18,7 @@ from tests.conftest import data_dir
 from tests.oracle import normalise
 from tidemart.operators import activity, alerts, changes, ingest, sales
 from tidemart.plans import activity as activity_plans
-from tidemart.plans import tables
+from tidemart.plans import serving, tables
 from tidemart.sources import stream_table
 from tidemart.streaming import (
     AlertJob,
@@ -89,6 +89,8 @@ def test_dau_stream_equals_batch_and_restarts(spark, scratch):
     _same(job.table(spark), expected)
     first = {(r.mid, str(r.log_date)): r.uid for r in job.table(spark).collect()}
     assert first[("d1", "2024-01-15")] == "b"
+    # The dashboard counts each device-day once, however often it was stored.
+    assert serving.dau_total(spark, job.table(spark), "2024-01-15").first().dau == 1
     counts = {r.batch_id: (r.before, r.after) for r in job.batch_counts(spark).collect()}
     assert counts[0] == (1, 1) and counts[1] == (2, 1)
     # Running again processes nothing and leaves the table unchanged.
@@ -170,6 +172,30 @@ def test_sale_stream_joins_in_either_order_and_enriches(spark, scratch):
     assert rows["l1"].user_level == "2" and rows["l3"].user_level is None
 
 
+def test_sale_stream_forgets_pairs_of_older_versions(spark, scratch):
+    shop = ("ROWDATA", "shopdb")
+    batches = [
+        [(1, "2024-01-15 09:00:00", *shop, "order_info", "INSERT", [order("o1"), order("o2"), order("o3")]),
+         (2, "2024-01-15 09:00:00", *shop, "order_detail", "INSERT",
+          [line("l1", "o1"), line("l2", "o2"), line("l3", "o3")])],
+        # Line 2 moves to order 3, and order 3 is sent again with another date.
+        [(3, "2024-01-15 09:20:00", *shop, "order_detail", "INSERT", [line("l2", "o3")]),
+         (4, "2024-01-15 09:30:00", *shop, "order_info", "INSERT",
+          [order("o3", create_time="2024-01-16 01:00:00")])],
+        # Order 1 is sent again too late for its line.
+        [(5, "2024-01-15 13:00:00", *shop, "order_info", "INSERT", [order("o1")])],
+    ]
+    folder = os.path.join(scratch, "changes")
+    _land([change_log(spark, b) for b in batches], folder)
+    job = SaleDetailJob(os.path.join(scratch, "sales"), users_root=os.path.join(scratch, "users"))
+    run_until_done(job.start(stream_table(spark, folder, "change_log", 1)))
+    routed = changes.route_changes(change_log(spark, [row for b in batches for row in b]))
+    _same(job.plain_table(spark), sales.sale_detail(
+        changes.kept_orders(routed), changes.order_line_decode(routed)))
+    found = {(r.order_detail_id, r.order_id, str(r.dt)) for r in job.table(spark).collect()}
+    assert found == {("l2", "o3", "2024-01-16"), ("l3", "o3", "2024-01-16")}
+
+
 def test_log_collect_stream_equals_batch(spark, scratch):
     folder = _logs_landing(spark, scratch, LOG_BATCHES[:3])
     job = LogCollectJob(os.path.join(scratch, "collect"))
@@ -212,6 +238,8 @@ def test_compaction_keeps_the_view(spark, scratch):
     table = order_table(job.root)
     before = job.table(spark)
     expected = collections.Counter(normalise([tuple(r) for r in before.collect()]))
+    # A snapshot that an interrupted attempt left half written is not read.
+    os.makedirs(os.path.join(table.path, "_snapshots", "upto=1-interrupted"))
     table.compact(spark, 1)
     assert table.latest_snapshot(spark) == 1
     after = collections.Counter(normalise([tuple(r) for r in job.table(spark).collect()]))

@@ -14,6 +14,7 @@ from tidemart.functions.time import (
     strict_date,
     utc_date_of_ms,
     utc_hour_of_ms,
+    utc_ms_of_datetime,
     valid_datetime_text,
 )
 
@@ -30,5 +31,6 @@ __all__ = [
     "strict_date",
     "utc_date_of_ms",
     "utc_hour_of_ms",
+    "utc_ms_of_datetime",
     "valid_datetime_text",
 ]

@@ -29,6 +29,13 @@ def utc_hour_of_ms(ms: Column) -> Column:
     return F.lpad(hour.cast("string"), 2, "0")
 
 
+def utc_ms_of_datetime(text: Column) -> Column:
+    """Epoch milliseconds of a valid ``yyyy-MM-dd HH:mm:ss`` text, read as UTC."""
+    day = F.unix_date(F.to_date(F.substring(text, 1, 10))).cast("bigint")
+    hour, minute, second = (F.substring(text, at, 2).cast("int") for at in (12, 15, 18))
+    return day * F.lit(MS_PER_DAY) + ((hour * 60 + minute) * 60 + second) * 1000
+
+
 def valid_datetime_text(text: Column) -> Column:
     """True when ``text`` is exactly yyyy-MM-dd HH:mm:ss with a real date and time."""
     shaped = F.coalesce(text.rlike(DATETIME_TEXT), F.lit(False))

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tidemart.operators.ingest import STARTUP_COLUMNS
+from tidemart.functions.time import MS_PER_HOUR
+from tidemart.operators.ingest import STARTUP_COLUMNS, STARTUP_TOPIC
+from tidemart.operators.running import with_running
 
 DAU_KEY = ["mid", "log_date"]
 DAU_COLUMNS = [
@@ -130,6 +132,48 @@ def device_first_days(device_days: DataFrame) -> DataFrame:
     return device_days.withColumn("first_day", F.min("log_date").over(per_device))
 
 
+def device_retention(startups: DataFrame) -> DataFrame:
+    """How many devices of each first day are active on each later day.
+
+    Every device of a cohort is active on its first day, which therefore has
+    the greatest number.
+    """
+    device_days = startups.where(F.col("mid").isNotNull()).select(*DAU_KEY).distinct()
+    active = (
+        device_first_days(device_days)
+        .groupBy(F.col("first_day").alias("cohort"),
+                 F.datediff("log_date", "first_day").alias("days_after"))
+        .agg(F.count(F.lit(1)).alias("active"))
+    )
+    devices = F.max("active").over(Window.partitionBy("cohort"))
+    return active.withColumn("devices", devices).select(
+        "cohort", "days_after", "devices", "active", (F.col("active") / F.col("devices")).alias("retention")
+    )
+
+
+def device_sessions(received: DataFrame) -> DataFrame:
+    """Sessions of each device: a start-up and all actions up to the next one.
+
+    ``received`` is ``receive_logs`` output. ``session_no`` counts the
+    device's start-ups; actions before the first one are session 0. Logs
+    without a device, and actions without an id, belong to no session.
+    """
+    opens = F.col("topic") == F.lit(STARTUP_TOPIC)
+    usable = F.col("topic").isNotNull() & F.col("fields.mid").isNotNull() & (
+        opens | F.col("fields.evid").isNotNull())
+    logs = received.where(usable).select(
+        "recv_id", F.col("fields.mid").alias("mid"), "ts", opens.cast("bigint").alias("opens"),
+        F.when(~opens, F.col("fields.pgid")).alias("pgid"),
+        F.floor(F.col("ts") / F.lit(MS_PER_HOUR)).alias("hour"),
+    ).dropDuplicates(["recv_id"])
+    numbered = with_running(
+        logs, ["mid"], "hour", [F.col("ts"), F.col("recv_id")], {"session_no": F.col("opens")})
+    return numbered.groupBy("mid", "session_no").agg(
+        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"),
+        F.count_if(F.col("opens") == 0).alias("actions"), F.count_distinct("pgid").alias("pages"),
+    )
+
+
 def new_devices_daily(startups: DataFrame) -> DataFrame:
     """Per day: devices whose first start-up ever falls on it, and that day's DAU."""
     device_days = (

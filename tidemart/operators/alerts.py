@@ -24,6 +24,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemart.functions import utc_date_of_ms
+from tidemart.operators.components import connected_components
+from tidemart.sinks.scratch import Scratch
+
 PANE_MS = 5_000
 WINDOW_MS = 300_000
 COUPON = "coupon"
@@ -99,7 +103,8 @@ def windows_from_buckets(
     """Summarise every window start ``60k .. 60k + 59`` of a bucket that holds a
     pane, from the bucket's pane array, with higher-order functions. This
     replaces a hash aggregation over every (window, pane) pair by array work
-    per bucket."""
+    per bucket. Window starts become rows before any window is built, so a row
+    never holds more than one window beside the bucket."""
     span = window_ms // pane_ms
     first = F.col("bucket") * F.lit(span)
     starts = F.sequence(first, first + F.lit(span - 1))
@@ -108,16 +113,11 @@ def windows_from_buckets(
         return lambda p: (p["pane"] >= w) & (p["pane"] <= w + F.lit(span - 1))
 
     windows = buckets.select(
-        "mid",
-        F.explode(
-            F.transform(
-                F.filter(starts, lambda w: F.exists("panes", inside(w))),
-                lambda w: F.struct(w.alias("first_pane"), F.filter("panes", inside(w)).alias("held")),
-            )
-        ).alias("w"),
-    )
-    held = F.col("w.held")
-    start_ms = F.col("w.first_pane") * F.lit(pane_ms)
+        "mid", "panes",
+        F.explode(F.filter(starts, lambda w: F.exists("panes", inside(w)))).alias("first_pane"),
+    ).select("mid", "first_pane", F.filter("panes", inside(F.col("first_pane"))).alias("held"))
+    held = F.col("held")
+    start_ms = F.col("first_pane") * F.lit(pane_ms)
     return windows.select(
         "mid",
         F.timestamp_millis(start_ms).alias("window_start"),
@@ -181,3 +181,37 @@ def latest_per_minute(alerts: DataFrame) -> DataFrame:
     return alerts.groupBy("alert_id").agg(pick.alias("a")).select(
         *[F.col(f"a.{c}").alias(c) for c in ALERT_COLUMNS]
     )
+
+
+def alert_devices_daily(alerts: DataFrame) -> DataFrame:
+    """Per UTC day of the window end and device: its alerts and their accounts.
+
+    A device has at most one alert a minute, so a day's group stays small.
+    """
+    accounts = F.array_sort(F.array_distinct(F.flatten(F.collect_list("uids"))))
+    return (
+        alerts.groupBy(utc_date_of_ms(F.col("ts")).alias("alert_date"), "mid")
+        .agg(F.count(F.lit(1)).alias("alerts"), accounts.alias("uids"))
+        .select("alert_date", "mid", "alerts", F.size("uids").cast("bigint").alias("accounts"), "uids")
+    )
+
+
+def account_rings(alerts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Accounts that alerts tie together through shared devices, over any chain.
+
+    Each account gets its ring's smallest account and the numbers of accounts
+    and devices in the ring. Marks keep an account and a device of the same
+    name apart, and put accounts first, so the smallest member is an account.
+    """
+    account, device = "a", "d"
+    ties = alerts.select(
+        F.concat(F.lit(device), "mid").alias("device"), F.explode("uids").alias("uid")
+    ).select(F.concat(F.lit(account), "uid").alias("account"), "device").distinct()
+    members = scratch.save(connected_components(ties, scratch)).select(
+        "component", F.substr("vertex", F.lit(2)).alias("uid"),
+        F.col("vertex").startswith(account).alias("is_account"),
+    )
+    rings = members.groupBy("component").agg(
+        F.count_if("is_account").alias("accounts"), F.count_if(~F.col("is_account")).alias("devices"))
+    return members.where("is_account").join(rings, "component").select(
+        "uid", F.substr("component", F.lit(2)).alias("ring"), "accounts", "devices")

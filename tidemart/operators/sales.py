@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tidemart.functions import age_in_years, contains_all_terms
+from tidemart.functions import age_in_years, contains_all_terms, utc_ms_of_datetime
+from tidemart.functions.time import MS_PER_HOUR
+from tidemart.operators.running import with_running
 
 SALE_COLUMNS = [
     "order_detail_id", "order_id", "order_status", "create_time", "user_id", "sku_id",
@@ -169,6 +171,50 @@ def enrich(sales: DataFrame, users: DataFrame, keep=()) -> DataFrame:
     return _with_buyer(sales, users).select(*SALE_COLUMNS, *buyer_columns(), *keep)
 
 
+def reenrich(stored: DataFrame, users: DataFrame) -> DataFrame:
+    """Stored enriched sales with the buyer as now known, and whether that changed."""
+    now = F.struct(*buyer_columns())
+    before = F.struct(*[F.col(name) for name in BUYER_COLUMNS])
+    joined = _with_buyer(stored, users).withColumn("changed", ~now.eqNullSafe(before))
+    return joined.select(*SALE_COLUMNS, *buyer_columns(), "changed")
+
+
+def attribute(sales: DataFrame, actions: DataFrame) -> DataFrame:
+    """The buyer's last action on each sold product before the order was created.
+
+    Sales and actions are put in one order of time per account and product.
+    A sale's touches are the running count of the actions before it, and the
+    last touch their running maximum, so no pair of the two is ever built.
+    """
+    key = ["user_id", "sku_id"]
+    sold = sales.select(
+        *key, "order_detail_id", "dt", utc_ms_of_datetime(F.col("create_time")).alias("at"),
+        F.lit(0).cast("bigint").alias("touch"))
+    acted = actions.where("uid IS NOT NULL AND itemid IS NOT NULL AND evid IS NOT NULL").select(
+        F.col("uid").alias("user_id"), F.col("itemid").alias("sku_id"), F.col("ts").alias("at"),
+        F.lit(1).cast("bigint").alias("touch"), F.struct("ts", "recv_id", "evid", "mid").alias("action"))
+    rows = sold.unionByName(acted, allowMissingColumns=True).withColumn(
+        "hour", F.floor(F.col("at") / F.lit(MS_PER_HOUR)))
+    is_sale = F.col("order_detail_id").isNotNull()
+    order = [F.col("at"), is_sale]  # an action at the very time of the order counts
+    running = with_running(
+        rows, key, "hour", order, {"touches": F.col("touch")}, {"last": F.col("action")})
+    return running.where(is_sale).select(
+        "order_detail_id", "dt", "touches", "last.evid", "last.mid", "last.ts")
+
+
+def search_trend(enriched: DataFrame, keyword: str | None) -> DataFrame:
+    """Per stored day, what a keyword search matches; days without a match have 0."""
+    found = F.coalesce(contains_all_terms(F.col("sku_name"), keyword), F.lit(False))
+    amount = F.sum(F.when(found, F.col("sku_price") * F.col("sku_num")))
+    return enriched.groupBy("dt").agg(
+        F.count_if(found).alias("total"),
+        F.count_distinct(F.when(found, F.col("user_id"))).alias("buyers"),
+        F.coalesce(F.sum(F.when(found, F.col("sku_num"))), F.lit(0)).cast("bigint").alias("sku_num"),
+        F.coalesce(amount, F.lit(0)).cast("decimal(38,2)").alias("order_amount"),
+    )
+
+
 def search(enriched: DataFrame, day: dt.date, keyword: str | None) -> DataFrame:
     """The day's rows whose product name contains every term of ``keyword``."""
     on_day = enriched.where(F.col("dt") == F.lit(day))

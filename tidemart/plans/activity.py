@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemart.functions import utc_hour_of_ms
 from tidemart.operators import activity, ingest
-from tidemart.plans.ingest import RECEIVED_SQL, STARTUPS_SQL
+from tidemart.plans.ingest import EVENTS_SQL, RECEIVED_SQL, STARTUPS_SQL
 from tidemart.sources import APP_LOGS, read_table
 
 DEFAULT_DAY = dt.date(2026, 12, 15)
@@ -104,6 +104,16 @@ def dau_by_channel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.dau_by_channel_daily(activity.first_seen(_startups(spark, data_dir)))
 
 
+def device_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each day's new devices that come back on each later day."""
+    return activity.device_retention(_startups(spark, data_dir))
+
+
+def device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's sessions, opened by its start-ups, with their actions and pages."""
+    return activity.device_sessions(_received(spark, data_dir))
+
+
 def metric_tiles(
     spark: SparkSession, data_dir: str, day=DEFAULT_DAY, hour: str = DEFAULT_HOUR
 ) -> DataFrame:
@@ -135,6 +145,27 @@ DAU_HOURLY_SQL = "WITH " + DAU_SQL + """
 SELECT r.log_hour AS log_hour, CAST(count(*) AS BIGINT) AS dau
 FROM dau WHERE log_date = DATE '2026-12-15' GROUP BY 1"""
 
+DEVICE_RETENTION_SQL = "WITH " + DAU_SQL + """,
+cohorts AS (SELECT mid, min(log_date) AS cohort FROM dau GROUP BY mid)
+SELECT cohort, CAST(log_date - cohort AS INTEGER) AS days_after, devices, count(*) AS active,
+       count(*) / devices AS retention
+FROM dau JOIN cohorts USING (mid)
+JOIN (SELECT cohort, count(*) AS devices FROM cohorts GROUP BY cohort) USING (cohort)
+GROUP BY cohort, days_after, devices"""
+
+DEVICE_SESSIONS_SQL = "WITH " + STARTUPS_SQL + EVENTS_SQL.removeprefix(RECEIVED_SQL) + """,
+logs AS (
+  SELECT mid, ts, recv_id, 1 AS opens, NULL AS pgid FROM startups WHERE mid IS NOT NULL
+  UNION ALL
+  SELECT mid, ts, recv_id, 0, pgid FROM events WHERE mid IS NOT NULL AND evid IS NOT NULL
+),
+numbered AS (
+  SELECT *, CAST(sum(opens) OVER (PARTITION BY mid ORDER BY ts, recv_id) AS BIGINT) AS session_no FROM logs
+)
+SELECT mid, session_no, min(ts) AS start_ts, max(ts) AS end_ts,
+       count(*) FILTER (WHERE opens = 0) AS actions, count(DISTINCT pgid) AS pages
+FROM numbered GROUP BY mid, session_no"""
+
 HOURS_SQL = """
 hours AS (SELECT lpad(CAST(h AS VARCHAR), 2, '0') AS hour FROM range(24) t(h))"""
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemart.operators import alerts, ingest
 from tidemart.plans.ingest import EVENTS_SQL
+from tidemart.sinks.scratch import Scratch
 from tidemart.sources import APP_LOGS, read_table
 
 
@@ -29,6 +30,16 @@ def coupon_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.latest_per_minute(coupon_alert_windows(spark, data_dir))
 
 
+def coupon_alert_devices_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices and accounts with coupon alerts per day, for the abuse review list."""
+    return alerts.alert_devices_daily(coupon_alerts(spark, data_dir))
+
+
+def coupon_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rings of accounts that coupon alerts tie together through shared devices."""
+    return alerts.account_rings(coupon_alerts(spark, data_dir), Scratch(spark))
+
+
 # Reference SQL (DuckDB): every action is placed in its 60 windows directly.
 WINDOWS_SQL = EVENTS_SQL + """,
 placed AS (
@@ -57,6 +68,31 @@ FROM summary"""
 
 COUPON_ALERT_WINDOWS_SQL = "WITH " + WINDOWS_SQL + "\nSELECT * FROM flagged"
 
-COUPON_ALERTS_SQL = "WITH " + WINDOWS_SQL + """
-SELECT alert_id, r.mid, r.ts, r.uids, r.item_ids, r.events
-FROM (SELECT alert_id, arg_max(flagged, ts) AS r FROM flagged GROUP BY alert_id)"""
+ALERTS_SQL = WINDOWS_SQL + """,
+alerts AS (
+  SELECT alert_id, r.mid, r.ts, r.uids, r.item_ids, r.events
+  FROM (SELECT alert_id, arg_max(flagged, ts) AS r FROM flagged GROUP BY alert_id)
+)"""
+
+COUPON_ALERTS_SQL = "WITH " + ALERTS_SQL + "\nSELECT * FROM alerts"
+
+COUPON_ALERT_DEVICES_DAILY_SQL = "WITH " + ALERTS_SQL + """
+SELECT DATE '1970-01-01' + CAST(ts // 86400000 AS INTEGER) AS alert_date, mid, count(*) AS alerts,
+       len(list_distinct(flatten(list(uids)))) AS accounts,
+       list_sort(list_distinct(flatten(list(uids)))) AS uids
+FROM alerts GROUP BY ALL"""
+
+COUPON_RINGS_SQL = "WITH RECURSIVE " + ALERTS_SQL + """,
+ties AS (SELECT DISTINCT mid, unnest(uids) AS uid FROM alerts),
+links AS (SELECT DISTINCT a.uid AS a, b.uid AS b FROM ties a JOIN ties b USING (mid)),
+reached AS (
+  SELECT a, b FROM links
+  UNION
+  SELECT r.a, l.b FROM reached r JOIN links l ON r.b = l.a
+),
+ring_of AS (SELECT a AS uid, min(b) AS ring FROM reached GROUP BY a)
+SELECT r.uid, r.ring, n.accounts, n.devices
+FROM ring_of r JOIN (
+  SELECT ring, count(DISTINCT uid) AS accounts, count(DISTINCT mid) AS devices
+  FROM ring_of JOIN ties USING (uid) GROUP BY ring
+) n USING (ring)"""

@@ -3,12 +3,18 @@ the dashboard's search, shares, grid and map."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemart.operators import changes, sales
-from tidemart.plans.activity import DEFAULT_DAY, _as_date
+from tidemart.operators import changes, ingest, sales
+from tidemart.plans.activity import DEFAULT_CUTOFF, DEFAULT_DAY, _as_date
 from tidemart.plans.changes import LINES_SQL, ORDERS_SQL, USERS_SQL, routed
-from tidemart.sources import BASE_PROVINCE, SKU_INFO, read_table
+from tidemart.plans.ingest import EVENTS_SQL
+from tidemart.sinks import write_partitioned
+from tidemart.sinks.scratch import Scratch
+from tidemart.sources import APP_LOGS, BASE_PROVINCE, CHANGE_LOG, SKU_INFO, read_table
 
 DEFAULT_KEYWORD = "smart"
 
@@ -92,6 +98,49 @@ def user_sku_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sale_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sale with the buyer's last app action on the product before ordering."""
+    actions = ingest.event_decode(read_table(spark, data_dir, APP_LOGS))
+    return sales.attribute(sale_detail(spark, data_dir), actions)
+
+
+def store_sales(rows: DataFrame, out: str) -> DataFrame:
+    """Write sales partitioned by ``dt``, busy days in several files; returns the table."""
+    write_partitioned(rows.hint("rebalance", F.col("dt")), out, ["dt"])
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(out)
+    return stored.select(*rows.columns)
+
+
+def sale_search_trend(
+    spark: SparkSession, data_dir: str, keyword: str = DEFAULT_KEYWORD, out: str | None = None
+) -> DataFrame:
+    """What a keyword finds on each day of the stored sale table.
+
+    The table is written to ``out``, by default a folder of its own in the
+    shared work folder.
+    """
+    out = out or f"{Scratch(spark).folder}/sale_detail"
+    return sales.search_trend(store_sales(sale_detail_enriched(spark, data_dir), out), keyword)
+
+
+def sale_detail_reenrich(
+    spark: SparkSession, data_dir: str, known_until: dt.datetime = DEFAULT_CUTOFF,
+    out: str | None = None,
+) -> DataFrame:
+    """Stored sales rewritten with the buyers as now known.
+
+    The sales were enriched when only user changes before ``known_until`` had
+    arrived. Both tables are written by ``dt`` below ``out``, by default a
+    folder of its own in the shared work folder.
+    """
+    out = out or Scratch(spark).folder
+    plain = store_sales(sale_detail(spark, data_dir), f"{out}/plain")
+    log = read_table(spark, data_dir, CHANGE_LOG).where(F.col("arrival_time") < F.lit(known_until))
+    known = changes.user_snapshot(changes.route_changes(log, [changes.USER_INFO]))
+    stored = store_sales(sales.enrich(plain, known), f"{out}/enriched")
+    return store_sales(sales.reenrich(stored, _users(spark, data_dir)), f"{out}/reenriched")
+
+
 def province_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales volume for every region."""
     return sales.province_sales(
@@ -190,3 +239,41 @@ SELECT p.id AS province_id, p.name,
        CAST(coalesce((SELECT sum(sku_num) FROM sale s WHERE s.province_id = CAST(p.id AS VARCHAR)), 0) AS BIGINT)
          AS sku_num
 FROM base_province p"""
+
+SALE_ATTRIBUTION_SQL = "WITH " + SALES_SQL + "," + EVENTS_SQL + """,
+touched AS (
+  SELECT s.order_detail_id, s.dt, count(e.recv_id) AS touches,
+         arg_max(struct_pack(evid := e.evid, mid := e.mid, ts := e.ts), (e.ts, e.recv_id))
+           FILTER (WHERE e.recv_id IS NOT NULL) AS r
+  FROM sale s LEFT JOIN events e
+    ON e.uid = s.user_id AND e.itemid = s.sku_id AND e.evid IS NOT NULL
+       AND e.ts <= epoch_ms(strptime(s.create_time, '%Y-%m-%d %H:%M:%S'))
+  GROUP BY s.order_detail_id, s.dt
+)
+SELECT order_detail_id, dt, touches, r.evid, r.mid, r.ts FROM touched"""
+
+SALE_SEARCH_TREND_SQL = "WITH " + ENRICHED_SQL + """
+SELECT dt, count(*) FILTER (WHERE found) AS total,
+       count(DISTINCT user_id) FILTER (WHERE found) AS buyers,
+       CAST(coalesce(sum(sku_num) FILTER (WHERE found), 0) AS BIGINT) AS sku_num,
+       CAST(coalesce(sum(sku_price * sku_num) FILTER (WHERE found), 0) AS DECIMAL(38,2)) AS order_amount
+FROM (SELECT *, coalesce(contains(lower(sku_name), 'smart'), false) AS found FROM enriched)
+GROUP BY dt"""
+
+SALE_DETAIL_REENRICH_SQL = "WITH " + ENRICHED_SQL + """,
+early AS (
+  SELECT id, arg_max(f, (change_seq, pos)) AS r
+  FROM user_fields f WHERE id IS NOT NULL AND change_seq IN (
+    SELECT change_seq FROM change_log WHERE arrival_time < TIMESTAMPTZ '2026-12-15 00:00:00+00')
+  GROUP BY id
+),
+aged AS (
+  SELECT e.*, u.r.gender AS old_gender, u.r.user_level AS old_level,
+    CASE WHEN regexp_full_match(u.r.birthday, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN CAST(date_diff('day', CAST(try_strptime(u.r.birthday, '%Y-%m-%d') AS DATE), e.dt) // 365 AS INTEGER)
+    END AS old_age
+  FROM enriched e LEFT JOIN early u ON e.user_id = u.id
+)
+SELECT * EXCLUDE (old_gender, old_level, old_age),
+       (old_gender, old_age, old_level) IS DISTINCT FROM (user_gender, user_age, user_level) AS changed
+FROM aged"""

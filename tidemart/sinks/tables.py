@@ -10,7 +10,7 @@ carry the same versions, so replays leave the view unchanged. The key must
 include the date partition column wherever date filters should prune.
 
 ``compact`` folds every version up to a batch into a snapshot folder
-``_snapshots/upto=<batch>`` (one row per key); readers then combine the
+``_snapshots/upto=<batch>-<attempt>`` (one row per key); readers then combine the
 latest complete snapshot with the batches after it, so a read aggregates the
 current rows plus a short tail instead of every version ever written. Batch
 folders a snapshot covers can then be removed by the operator of the table.
@@ -18,6 +18,7 @@ folders a snapshot covers can then be removed by the operator of the table.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,19 +95,24 @@ class KeyedTable:
             F.col(BATCH).cast("bigint").alias(BATCH),
         )
 
-    def latest_snapshot(self, spark: SparkSession) -> int | None:
-        """The batch id covered by the newest complete snapshot, if any."""
+    def snapshots(self, spark: SparkSession) -> dict[int, str]:
+        """Folder of a complete snapshot for each batch id that one covers up to."""
         root, fs = _file_system(spark, f"{self.path}/{SNAPSHOTS}")
         if not fs.exists(root):
-            return None
-        done = []
+            return {}
+        done = {}
         for status in fs.listStatus(root):
             name = status.getPath().getName()
             if name.startswith(SNAPSHOT_PREFIX) and fs.exists(
                 status.getPath().suffix("/_SUCCESS")
             ):
-                done.append(int(name[len(SNAPSHOT_PREFIX):]))
-        return max(done) if done else None
+                upto, _, _attempt = name[len(SNAPSHOT_PREFIX):].partition("-")
+                done[int(upto)] = status.getPath().toString()
+        return done
+
+    def latest_snapshot(self, spark: SparkSession) -> int | None:
+        """The batch id covered by the newest complete snapshot, if any."""
+        return max(self.snapshots(spark), default=None)
 
     def _batch_versions(self, spark: SparkSession) -> DataFrame | None:
         _root, fs = _file_system(spark, self.path)
@@ -125,10 +131,11 @@ class KeyedTable:
             f"`{c}` {self.types[c]}" for c in [*self.columns, *self.hidden]
         ) + f", `{BATCH}` BIGINT"
         batches = self._batch_versions(spark)
-        upto = self.latest_snapshot(spark)
+        snapshots = self.snapshots(spark)
+        upto = max(snapshots, default=None)
         if upto is None:
             return batches if batches is not None else spark.createDataFrame([], schema)
-        snapshot = self._typed(spark.read.parquet(f"{self.path}/{SNAPSHOTS}/{SNAPSHOT_PREFIX}{upto}"))
+        snapshot = self._typed(spark.read.parquet(snapshots[upto]))
         if batches is None:
             return snapshot
         return snapshot.unionByName(batches.where(F.col(BATCH) > F.lit(upto)))
@@ -136,11 +143,13 @@ class KeyedTable:
     def compact(self, spark: SparkSession, upto_batch: int) -> str:
         """Write the current rows as of ``upto_batch`` into a new snapshot folder.
 
-        Nothing is overwritten: a snapshot that already exists is kept as it is.
+        Nothing is overwritten: a complete snapshot is kept as it is, and each
+        attempt has a folder of its own, so one that was interrupted is never
+        read and does not stop the next.
         """
-        target = f"{self.path}/{SNAPSHOTS}/{SNAPSHOT_PREFIX}{int(upto_batch)}"
-        if path_exists(spark, f"{target}/_SUCCESS"):
-            return target
+        if done := self.snapshots(spark).get(int(upto_batch)):
+            return done
+        target = f"{self.path}/{SNAPSHOTS}/{SNAPSHOT_PREFIX}{int(upto_batch)}-{uuid.uuid4().hex}"
         covered = self.versions(spark).where(F.col(BATCH) <= F.lit(int(upto_batch)))
         current = self.read(spark, covered).withColumn(BATCH, F.lit(int(upto_batch)).cast("bigint"))
         writer = current.write.mode("errorifexists")

@@ -526,8 +526,11 @@ SALE_TYPES = {
     "create_time": "string", "user_id": "string", "sku_id": "string", "sku_name": "string",
     "sku_price": changes.MONEY, "sku_num": "int", "dt": "date", "province_id": "string",
     "user_gender": "string", "user_age": "int", "user_level": "string",
-    "o_version": "bigint", "l_version": "bigint",
+    "l_seq": "bigint", "l_pos": "int", "o_seq": "bigint", "o_pos": "int",
 }
+# Which line and which order message a pair was made of, the line's first.
+PAIR_VERSION = ["l_seq", "l_pos", "o_seq", "o_pos"]
+VERSION_TYPES = {"kind": "string", "id": "string", "change_seq": "bigint", "pos": "int"}
 
 
 @dataclass
@@ -540,8 +543,13 @@ class SaleDetailJob:
     id bounded to +-1 hour, so join state is evicted once the watermark passes
     an hour beyond a row. Each micro-batch of pairs is enriched from the
     current user table (``users_root``, kept by ``UserSnapshotJob``) and
-    upserted keyed by order_detail_id, partitioned by dt; the plain rows are
-    kept too, for re-enrichment once late users arrive.
+    upserted keyed by order_detail_id and dt, partitioned by dt; the plain rows
+    are kept too, for re-enrichment once late users arrive.
+
+    An order or line can be sent again later, outside the hour or with another
+    counterpart, and then its older pairs no longer hold. The stream therefore
+    also keeps the current version of every order and line, and the tables
+    show only pairs whose two versions are both current.
     """
 
     root: str
@@ -553,68 +561,87 @@ class SaleDetailJob:
 
     def _table(self, name: str, columns: list[str]) -> KeyedTable:
         return KeyedTable(
-            path=os.path.join(self.root, name), key=["order_detail_id"],
-            order=["o_version", "l_version"], columns=columns,
-            types=SALE_TYPES, partition="dt", hidden=["o_version", "l_version"],
+            path=os.path.join(self.root, name), key=["order_detail_id", "dt"],
+            order=PAIR_VERSION, columns=columns, types=SALE_TYPES, partition="dt", hidden=PAIR_VERSION,
+        )
+
+    @property
+    def versions_def(self) -> KeyedTable:
+        return KeyedTable(
+            path=os.path.join(self.root, "versions"), key=["kind", "id"], order=changes.VERSION,
+            columns=list(VERSION_TYPES), types=VERSION_TYPES,
         )
 
+    def _current(self, spark: SparkSession, name: str, columns: list[str]) -> DataFrame:
+        """Stored pairs of which neither side has a newer version."""
+        pairs = self._table(name, columns).read(spark)
+        versions = self.versions_def.read(spark)
+        for kind, id_col, side in (("order", "order_id", "o"), ("line", "order_detail_id", "l")):
+            now = versions.where(F.col("kind") == F.lit(kind)).select(
+                F.col("id").alias(id_col), F.col("change_seq").alias(f"{side}_seq"),
+                F.col("pos").alias(f"{side}_pos"))
+            pairs = pairs.join(now, now.columns, "left_semi")
+        return pairs.select(*columns)
+
     def start(self, change_log: DataFrame, trigger: dict | None = None) -> StreamingQuery:
         spark = change_log.sparkSession
+        accepted_orders = changes.check_orders(
+            changes.route_changes(change_log, [changes.NEW_ORDER])).where(F.col("reason").isNull())
+        accepted_lines = changes.check_lines(
+            changes.route_changes(change_log, [changes.ORDER_DETAIL])).where(F.col("reason").isNull())
         orders = (
-            changes.check_orders(changes.route_changes(change_log, [changes.NEW_ORDER]))
-            .where(F.col("reason").isNull())
-            .withWatermark("arrival_time", self.lateness)
+            accepted_orders.withWatermark("arrival_time", self.lateness)
             .dropDuplicatesWithinWatermark(["change_seq", "pos"])
             .select(
                 F.col("id").alias("o_id"), "order_status", "create_time", "user_id", "province_id",
                 F.to_date(F.substring("create_time", 1, 10)).alias("dt"),
                 F.col("arrival_time").alias("o_arrival"),
-                (F.col("change_seq") * F.lit(1 << 20) + F.col("pos")).alias("o_version"),
+                F.col("change_seq").alias("o_seq"), F.col("pos").alias("o_pos"),
             )
         )
         lines = (
-            changes.check_lines(changes.route_changes(change_log, [changes.ORDER_DETAIL]))
-            .where(F.col("reason").isNull())
-            .withWatermark("arrival_time", self.lateness)
+            accepted_lines.withWatermark("arrival_time", self.lateness)
             .dropDuplicatesWithinWatermark(["change_seq", "pos"])
             .select(
                 F.col("id").alias("order_detail_id"), F.col("order_id").alias("l_order_id"),
                 "sku_id", "sku_name", F.col("order_price").cast(changes.MONEY).alias("sku_price"),
                 F.col("sku_num").cast("int").alias("sku_num"),
                 F.col("arrival_time").alias("l_arrival"),
-                (F.col("change_seq") * F.lit(1 << 20) + F.col("pos")).alias("l_version"),
+                F.col("change_seq").alias("l_seq"), F.col("pos").alias("l_pos"),
             )
         )
         cond = (F.col("l_order_id") == F.col("o_id")) & sales.within(
             F.col("l_arrival"), F.col("o_arrival"), self.seconds
         )
         pairs = lines.join(orders, cond, "inner").select(
-            "order_detail_id", F.col("o_id").alias("order_id"), *sales.SALE_COLUMNS[2:],
-            "o_version", "l_version",
+            "order_detail_id", F.col("o_id").alias("order_id"), *sales.SALE_COLUMNS[2:], *PAIR_VERSION,
         )
+        output = pairs
+        for kind, messages in (("order", accepted_orders), ("line", accepted_lines)):
+            seen = messages.select(F.lit(kind).alias("kind"), "id", *changes.VERSION)
+            output = output.unionByName(seen, allowMissingColumns=True)
+        versions = self.versions_def
         plain = self._table("sale_detail_plain", sales.SALE_COLUMNS)
         enriched = self._table("sale_detail", sales.ENRICHED_COLUMNS)
         users = user_table(self.users_root)
         compact_every = self.compact_every
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            batch = batch.persist()
+            output = batch.persist()
+            versions.write_batch(output.where("kind IS NOT NULL"), batch_id, compact_every)
+            batch = output.where("kind IS NULL")
             plain.write_batch(batch, batch_id, compact_every)
             buyers = batch.select(F.col("user_id").alias("id")).distinct()
             known = users.read(spark, users.versions(spark).join(buyers, "id", "left_semi"))
-            enriched_rows = sales.enrich(batch, known, keep=["o_version", "l_version"])
+            enriched_rows = sales.enrich(batch, known, keep=PAIR_VERSION)
             enriched.write_batch(enriched_rows, batch_id, compact_every)
-            batch.unpersist()
+            output.unpersist()
 
-        return _start(pairs, "sale_detail", os.path.join(self.root, "_checkpoint"), handle,
+        return _start(output, "sale_detail", os.path.join(self.root, "_checkpoint"), handle,
                       trigger=trigger, state_partitions=self.state_partitions)
 
     def table(self, spark: SparkSession) -> DataFrame:
-        return self._table("sale_detail", sales.ENRICHED_COLUMNS).read(spark).select(
-            *sales.ENRICHED_COLUMNS
-        )
+        return self._current(spark, "sale_detail", sales.ENRICHED_COLUMNS)
 
     def plain_table(self, spark: SparkSession) -> DataFrame:
-        return self._table("sale_detail_plain", sales.SALE_COLUMNS).read(spark).select(
-            *sales.SALE_COLUMNS
-        )
+        return self._current(spark, "sale_detail_plain", sales.SALE_COLUMNS)
