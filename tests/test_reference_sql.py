@@ -28,7 +28,7 @@ PAIRS = list(_pairs())
 
 
 def test_every_query_has_reference_sql():
-    assert len(PAIRS) == 47
+    assert len(PAIRS) == 48
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

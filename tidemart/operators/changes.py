@@ -98,15 +98,17 @@ def change_route(change_log: DataFrame) -> DataFrame:
     return route_changes(change_log).dropDuplicates(["change_seq", "pos"])
 
 
-def _fields(routed: DataFrame, topic: str, fields: list[str]) -> DataFrame:
+def _fields(routed: DataFrame, topic: str, fields: list[str], keep=()) -> DataFrame:
     """Messages of one topic with the object check and their keys as text.
 
     One ``from_json`` pass with string fields reads every key; the VARIANT
-    parse only decides whether the value is exactly one JSON object.
+    parse only decides whether the value is exactly one JSON object. ``keep``
+    names extra columns to carry through.
     """
     messages = routed.where(F.col("topic") == F.lit(topic))
     schema = ", ".join(f"`{key}` STRING" for key in fields)
     parsed = messages.select(
+        *keep,
         "change_seq",
         "pos",
         "arrival_time",
@@ -115,7 +117,7 @@ def _fields(routed: DataFrame, topic: str, fields: list[str]) -> DataFrame:
         F.from_json(F.col("value"), schema).alias("f"),
     )
     return parsed.select(
-        "change_seq", "pos", "arrival_time", "value", "is_object",
+        *keep, "change_seq", "pos", "arrival_time", "value", "is_object",
         *[F.when(F.col("is_object"), F.col(f"f.{key}")).alias(key) for key in fields],
     )
 
@@ -145,9 +147,9 @@ def _rejects(checked: DataFrame) -> DataFrame:
 
 # Orders -----------------------------------------------------------------------
 
-def check_orders(routed: DataFrame) -> DataFrame:
+def check_orders(routed: DataFrame, keep=()) -> DataFrame:
     """New-order messages with their fields and ``reason`` (null when accepted)."""
-    rows = _fields(routed, NEW_ORDER, ORDER_FIELDS)
+    rows = _fields(routed, NEW_ORDER, ORDER_FIELDS, keep)
     amount = F.col("total_amount").try_cast(MONEY)
     reason = _first_failure([
         (~F.col("is_object"), "not_json"),
@@ -167,13 +169,16 @@ def kept_orders(routed: DataFrame) -> DataFrame:
     """Accepted orders, one per id, with the arrival time and version of the kept row."""
     accepted = check_orders(routed).where(F.col("reason").isNull())
     latest = _latest(accepted, "id", [*ORDER_FIELDS, *VERSION, "arrival_time"])
-    return latest.select(
+    return latest.select(*cleansed_columns(), *VERSION, "arrival_time")
+
+
+def cleansed_columns() -> list[Column]:
+    """The columns of the order table, from an accepted order's fields."""
+    return [
         *[cleanse_order_field(c) for c in ORDER_FIELDS],
         F.to_date(F.substring("create_time", 1, 10)).alias("create_date"),
         F.substring("create_time", 12, 2).alias("create_hour"),
-        *VERSION,
-        "arrival_time",
-    )
+    ]
 
 
 def cleanse_order_field(name: str) -> Column:
@@ -190,6 +195,46 @@ def order_cleanse(routed: DataFrame) -> DataFrame:
     return kept_orders(routed).select(*ORDER_COLUMNS)
 
 
+def order_versions(change_log: DataFrame) -> DataFrame:
+    """Inserts, updates and deletions of orders, decoded, with ``op`` and ``reason``.
+
+    A deletion only needs an id, which its before-image gives.
+    """
+    envelopes = change_log.where(
+        (F.col("entry_type") == F.lit(ROUTED_ENTRY)) & (F.col("database") == F.lit(ROUTED_DATABASE))
+        & (F.col("table_name") == F.lit("order_info")))
+    images = F.when(F.col("op").isin("INSERT", "UPDATE"), F.col("data")).when(
+        F.col("op") == F.lit("DELETE"), F.col("old"))
+    rows = envelopes.select(
+        "change_seq", "arrival_time", "commit_time", "op", F.lit(NEW_ORDER).alias("topic"),
+        F.posexplode(images).alias("pos", "value"))
+    checked = check_orders(rows, keep=["op", "commit_time"])
+    needs_id = F.col("reason").isin("not_json", "null_id")
+    return checked.withColumn(
+        "reason", F.when((F.col("op") != F.lit("DELETE")) | needs_id, F.col("reason")))
+
+
+def order_version_rejects(versions: DataFrame) -> DataFrame:
+    """Versions of orders that cannot be decoded, with the first failing reason."""
+    return _rejects(versions)
+
+
+def current_orders(versions: DataFrame) -> DataFrame:
+    """The current row of every order that is not deleted.
+
+    The latest commit wins, but an insert never replaces an update or a
+    deletion. The pick is a maximum, so neither arrival order nor repeated
+    deliveries can change it.
+    """
+    order = F.struct(F.col("op") != F.lit("INSERT"), "commit_time", *VERSION)
+    latest = (
+        versions.where(F.col("reason").isNull())
+        .groupBy("id").agg(F.max_by(F.struct(*ORDER_FIELDS, "op"), order).alias("row"))
+        .select("row.*")
+    )
+    return latest.where(F.col("op") != F.lit("DELETE")).select(*cleansed_columns())
+
+
 # Order lines ------------------------------------------------------------------
 
 def check_lines(routed: DataFrame) -> DataFrame:

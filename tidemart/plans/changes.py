@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemart.operators import changes
+from tidemart.sinks import store_by_date
+from tidemart.sinks.scratch import Scratch
 from tidemart.sources import CHANGE_LOG, read_table
 
 
@@ -28,6 +30,18 @@ def order_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.order_rejects(routed(spark, data_dir, [changes.NEW_ORDER]))
 
 
+def order_current(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Every order as it is now: updates applied, deleted orders gone.
+
+    The table is written by creation date below ``out``, with its rejects
+    beside it, by default in a folder of its own in the shared work folder.
+    """
+    out = out or Scratch(spark).folder
+    versions = changes.order_versions(read_table(spark, data_dir, CHANGE_LOG))
+    changes.order_version_rejects(versions).write.mode("overwrite").parquet(f"{out}/rejects")
+    return store_by_date(changes.current_orders(versions), f"{out}/orders", "create_date")
+
+
 def order_line_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed order lines, one per line id."""
     return changes.order_line_decode(routed(spark, data_dir, [changes.ORDER_DETAIL]))
@@ -172,3 +186,31 @@ SELECT change_seq, pos, reason, value FROM line_checked WHERE reason IS NOT NULL
 
 USER_SNAPSHOT_SQL = "WITH " + MESSAGES_SQL + "," + USERS_SQL + """
 SELECT * FROM users"""
+
+ORDER_CURRENT_SQL = """WITH images AS (
+  SELECT DISTINCT change_seq, arrival_time,
+         CASE WHEN op IN ('INSERT', 'UPDATE') THEN data WHEN op = 'DELETE' THEN old END AS list
+  FROM change_log
+  WHERE entry_type = 'ROWDATA' AND database = 'shopdb' AND table_name = 'order_info'
+),
+flat AS (SELECT *, unnest(range(len(list))) AS i FROM images),
+messages AS (
+  SELECT *, CASE WHEN is_object THEN value END AS obj
+  FROM (SELECT change_seq, CAST(i AS INTEGER) AS pos, 'new_order' AS topic, arrival_time, list[i + 1] AS value,
+               coalesce(try(json_valid(list[i + 1]) AND json_type(list[i + 1]) = 'OBJECT'), false) AS is_object
+        FROM flat)
+)""" + ORDERS_SQL.removeprefix(MESSAGES_SQL) + """,
+versions AS (
+  SELECT c.*, e.op, e.commit_time
+  FROM order_checked c JOIN (SELECT DISTINCT change_seq, op, commit_time FROM change_log) e USING (change_seq)
+  WHERE CASE WHEN op = 'DELETE' THEN is_object AND id IS NOT NULL ELSE reason IS NULL END
+),
+latest AS (
+  SELECT unnest(r) FROM (
+    SELECT arg_max(versions, (op <> 'INSERT', commit_time, change_seq, pos)) AS r FROM versions GROUP BY id)
+)
+SELECT * EXCLUDE (change_seq, pos, arrival_time, value, is_object, reason, op, commit_time)
+         REPLACE (substring(consignee_tel, 1, 4) || '*********' AS consignee_tel,
+                  CAST(total_amount AS DECIMAL(16,2)) AS total_amount),
+       CAST(substring(create_time, 1, 10) AS DATE) AS create_date, substring(create_time, 12, 2) AS create_hour
+FROM latest WHERE op <> 'DELETE'"""

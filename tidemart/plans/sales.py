@@ -12,7 +12,7 @@ from tidemart.operators import changes, ingest, sales
 from tidemart.plans.activity import DEFAULT_CUTOFF, DEFAULT_DAY, _as_date
 from tidemart.plans.changes import LINES_SQL, ORDERS_SQL, USERS_SQL, routed
 from tidemart.plans.ingest import EVENTS_SQL
-from tidemart.sinks import write_partitioned
+from tidemart.sinks import store_by_date
 from tidemart.sinks.scratch import Scratch
 from tidemart.sources import APP_LOGS, BASE_PROVINCE, CHANGE_LOG, SKU_INFO, read_table
 
@@ -104,13 +104,6 @@ def sale_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.attribute(sale_detail(spark, data_dir), actions)
 
 
-def store_sales(rows: DataFrame, out: str) -> DataFrame:
-    """Write sales partitioned by ``dt``, busy days in several files; returns the table."""
-    write_partitioned(rows.hint("rebalance", F.col("dt")), out, ["dt"])
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(out)
-    return stored.select(*rows.columns)
-
-
 def sale_search_trend(
     spark: SparkSession, data_dir: str, keyword: str = DEFAULT_KEYWORD, out: str | None = None
 ) -> DataFrame:
@@ -120,7 +113,7 @@ def sale_search_trend(
     shared work folder.
     """
     out = out or f"{Scratch(spark).folder}/sale_detail"
-    return sales.search_trend(store_sales(sale_detail_enriched(spark, data_dir), out), keyword)
+    return sales.search_trend(store_by_date(sale_detail_enriched(spark, data_dir), out, "dt"), keyword)
 
 
 def sale_detail_reenrich(
@@ -134,11 +127,11 @@ def sale_detail_reenrich(
     folder of its own in the shared work folder.
     """
     out = out or Scratch(spark).folder
-    plain = store_sales(sale_detail(spark, data_dir), f"{out}/plain")
+    plain = store_by_date(sale_detail(spark, data_dir), f"{out}/plain", "dt")
     log = read_table(spark, data_dir, CHANGE_LOG).where(F.col("arrival_time") < F.lit(known_until))
     known = changes.user_snapshot(changes.route_changes(log, [changes.USER_INFO]))
-    stored = store_sales(sales.enrich(plain, known), f"{out}/enriched")
-    return store_sales(sales.reenrich(stored, _users(spark, data_dir)), f"{out}/reenriched")
+    stored = store_by_date(sales.enrich(plain, known), f"{out}/enriched", "dt")
+    return store_by_date(sales.reenrich(stored, _users(spark, data_dir)), f"{out}/reenriched", "dt")
 
 
 def province_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,6 +55,14 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str], fmt: st
     )
 
 
+def store_by_date(rows: DataFrame, path: str, date: str) -> DataFrame:
+    """Write ``rows`` partitioned by a date column, busy dates in several files;
+    returns the written table."""
+    write_partitioned(rows.hint("rebalance", F.col(date)), path, [date])
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns)
+
+
 @dataclass
 class KeyedTable:
     """A Parquet table upserted by micro-batches and read as one row per key.

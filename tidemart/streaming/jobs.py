@@ -404,11 +404,7 @@ class OrderJob:
             checked = changes.check_orders(routed)
             accepted = checked.where(F.col("reason").isNull())
             cleansed = accepted.select(
-                *[changes.cleanse_order_field(c) for c in changes.ORDER_FIELDS],
-                F.to_date(F.substring("create_time", 1, 10)).alias("create_date"),
-                F.substring("create_time", 12, 2).alias("create_hour"),
-                "change_seq", "pos", "arrival_time",
-            )
+                *changes.cleansed_columns(), "change_seq", "pos", "arrival_time")
             orders.write_batch(cleansed, batch_id, compact_every)
             rejects.write_batch(checked.where(F.col("reason").isNotNull()), batch_id, compact_every)
             routed.unpersist()
