@@ -45,6 +45,6 @@ def test_day_queries_prune_the_scan(spark):
 
 def test_scans_read_only_needed_columns(spark):
     plan = _plan(activity.dau_total(spark, data_dir("sf0.001")))
-    assert "ReadSchema: struct<recv_id:bigint,recv_time:timestamp,line:string>" in plan
+    assert "ReadSchema: struct<recv_time:timestamp,line:string>" in plan
     plan = _plan(changes.user_snapshot(spark, data_dir("sf0.001")))
     assert "old:" not in plan.split("ReadSchema:")[1].split("\n")[0]

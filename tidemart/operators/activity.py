@@ -220,12 +220,12 @@ def _change(today, yesterday):
 
 
 def metric_tiles(
-    startups: DataFrame, routed: DataFrame, day: dt.date, hour: str
+    startups: DataFrame, recent: DataFrame, routed: DataFrame, day: dt.date, hour: str
 ) -> DataFrame:
     """The dashboard's extra tiles for ``day`` up to ``hour``, with the day before.
 
     ``startups`` must cover every day up to ``day`` (first days need the whole
-    history); ``routed`` holds ``mid, log_date, log_hour`` of start-ups and
+    history), ``recent`` those of ``day`` and the day before; ``routed`` holds ``mid, log_date, log_hour`` of start-ups and
     actions. Returns ``metric, today, yesterday, change``.
     """
     before = day - dt.timedelta(days=1)
@@ -253,7 +253,7 @@ def metric_tiles(
         ).alias("m")
     ).select("m.*")
 
-    receipts = startups.where(F.col("log_date").isin(*days) & by_hour)
+    receipts = recent.where(F.col("log_date").isin(*days) & by_hour)
     startup_figures = receipts.agg(
         F.count_distinct(F.when(F.col("log_date") == F.lit(day), F.col("recv_id"))).alias("today"),
         F.count_distinct(F.when(F.col("log_date") == F.lit(before), F.col("recv_id"))).alias("yesterday"),

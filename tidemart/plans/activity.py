@@ -120,10 +120,10 @@ def metric_tiles(
     """New devices, start-ups, cumulative DAU and hourly actives up to an hour,
     each against the day before."""
     day = _as_date(day)
-    received = _received(spark, data_dir, None, day)
-    startups = ingest.startup_rows(received)
-    recent = received.where(F.col("log_date") >= F.lit(day - dt.timedelta(days=1)))
-    return activity.metric_tiles(startups, _routed_devices(recent), day, hour)
+    startups = _startups(spark, data_dir, None, day)
+    recent = _received(spark, data_dir, day - dt.timedelta(days=1), day)
+    return activity.metric_tiles(
+        startups, ingest.startup_rows(recent), _routed_devices(recent), day, hour)
 
 
 # Reference SQL (DuckDB) for the default parameters.
