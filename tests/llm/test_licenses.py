@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
-from tidemart.llm.licenses import MOST_NOTICE_WORDS, NOTICES, find_licenses
+from tidemart.llm.licenses import NOTICES, find_licenses, license_texts
 
 SCHEMA = "doc_id long, text string"
 
@@ -47,8 +46,38 @@ def test_partly_changed_notices_need_most_of_their_shingles(spark):
     assert found == {1: ("bsd", round(1 - 1 / shingles, 2)), None: ("mit", 1.0), 6: ("bsd", 1.0)}
 
 
-def test_empty_table_and_too_many_notices(spark):
-    docs = spark.createDataFrame([], SCHEMA)
-    assert find_licenses(docs, NOTICES).count() == 0
-    with pytest.raises(ValueError):
-        find_licenses(docs, [("x", "word " * (MOST_NOTICE_WORDS + 1))])
+def test_empty_table(spark):
+    assert find_licenses(spark.createDataFrame([], SCHEMA), NOTICES).count() == 0
+
+
+def test_every_notice_is_its_own_licence_only(spark):
+    # Before each notice stand one word or two, as texts are read two places at a time.
+    rows = [(license, f"{'x ' * (1 + k)}{text} y") for license, text in NOTICES for k in range(2)]
+    docs = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(rows)], SCHEMA)
+    found = {(r.doc_id, r.license) for r in find_licenses(docs, NOTICES).collect()}
+    assert found == {(k, license) for k, (license, _) in enumerate(rows)}
+
+
+def test_usual_wordings(spark):
+    free = "is free software; you can redistribute it and/or modify it under the terms of the GNU"
+    rows = {
+        "Licensed under the MIT License": {"mit"},
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License":
+            {"cc-by-sa-4.0"},
+        f"This library {free} Lesser General Public License": {"lgpl"},
+        f"This program {free} Affero General Public License": {"agpl"},
+        "Copyright. All rights reserved.": {"all-rights-reserved"},
+        "All rights are reserved": set(),
+    }
+    docs = spark.createDataFrame(list(enumerate(rows)), SCHEMA)
+    found = {k: set() for k in range(len(rows))}
+    for r in find_licenses(docs, NOTICES).collect():
+        found[r.doc_id].add(r.license)
+    assert list(found.values()) == list(rows.values())
+
+
+def test_whole_texts(spark):
+    texts = license_texts()
+    docs = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(texts)], SCHEMA)
+    found = {(r.doc_id, r.license) for r in find_licenses(docs, texts).collect()}
+    assert found == {(k, license) for k, (license, _) in enumerate(texts)}

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tidemart.llm.conversations import render_conversations
-from tidemart.llm.licenses import NOTICES, find_licenses
+from tidemart.llm.licenses import NOTICES, find_licenses, license_texts
 from tidemart.llm.mixing import mix
 from tidemart.llm.near_duplicates import near_duplicate_groups
 from tidemart.llm.packing import pack
@@ -114,5 +114,5 @@ def document_tokens(
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents that hold the wording of a common licence."""
-    return find_licenses(documents(spark, data_dir), NOTICES)
+    """Documents that hold a notice or the text of a common licence."""
+    return find_licenses(documents(spark, data_dir), NOTICES + license_texts())
