@@ -69,6 +69,19 @@ def test_models_tell_random_strings_from_identifiers(spark):
     assert misses <= 3
 
 
+def test_short_random_strings_at_each_length(spark):
+    # The known secrets are of letters and digits, as the short ones to find are.
+    rng = random.Random(9)
+    known = ["token=" + "".join(rng.choices(string.ascii_letters + string.digits, k=40)) for _ in range(4000)]
+    plain = [" ".join(rng.choices(WORDS, k=80)) for _ in range(3000)]
+    odds = train(spark.createDataFrame([(t,) for t in plain + known], "text string"))
+    for length in range(12, 20):
+        keys = ["".join(rng.choices(string.ascii_letters + string.digits, k=length)) for _ in range(200)]
+        names = ["".join(rng.choices(WORDS, k=8))[:length] for _ in range(200)]
+        assert sum(bool(all_secrets(f"pass: {key}".encode(), odds)) for key in keys) >= 170, length
+        assert sum(bool(all_secrets(f"see {name}".encode(), odds)) for name in names) <= 2, length
+
+
 def test_spans_count_characters_and_rows_stay(spark):
     odds = train(spark.createDataFrame([(t,) for t in corpus(random.Random(8))], "text string"))
     secret = "é token: 0123456789abcdef0123"

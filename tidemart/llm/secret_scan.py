@@ -1,6 +1,6 @@
 """Secrets in text: known shapes, and random strings told apart from identifiers.
 
-Two character Markov models read each long run of identifier characters. One
+Two character Markov models read each run of 12 or more identifier characters. One
 is trained on strings labelled as secrets, the other on ordinary writing, and
 the log-likelihood ratio says which of them the run looks like. The labels come
 from the known shapes: what they match is a secret, the rest is not. A corpus
@@ -26,7 +26,7 @@ ASSIGN_CHARS = 12
 ACCESS = re.compile(rb"AKIA[A-Z0-9]{14,}")
 # Runs are whole: looking back saves a search from each of their later characters.
 HEX = re.compile(rb"(?<![0-9a-f])[0-9a-f]{16,}")
-RANDOM = re.compile(rb"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+RANDOM = re.compile(rb"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12,}")
 #: Spans are listed by start, then in this order.
 KINDS = ("assign", "access", "hex", "random")
 
