@@ -10,16 +10,19 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from tidemart.llm.collocations import collocations
 from tidemart.llm.conversations import render_conversations
 from tidemart.llm.licenses import NOTICES, find_licenses, license_texts
 from tidemart.llm.mixing import mix
 from tidemart.llm.near_duplicates import near_duplicate_groups
+from tidemart.llm.ngram_join import similar_groups
 from tidemart.llm.packing import pack
 from tidemart.llm.rules import BASE, WEB_TEXT, passes, with_ledger
 from tidemart.llm.scoring import score_texts
 from tidemart.llm.secret_scan import find_secrets, train
 from tidemart.llm.tokens import count_tokens
 from tidemart.llm.vector_search import build_index, quantised, top_k
+from tidemart.llm.whitening import whiten
 from tidemart.sinks.scratch import Scratch
 from tidemart.sources.tables import table_path
 
@@ -116,3 +119,18 @@ def document_tokens(
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a notice or the text of a common licence."""
     return find_licenses(documents(spark, data_dir), NOTICES + license_texts())
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 16 whitened components of every embedding."""
+    return whiten(spark.read.parquet(table_path(data_dir, "embeddings")), Scratch(spark))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80% of their five-word shingles."""
+    return similar_groups(documents(spark, data_dir), Scratch(spark))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stick together most."""
+    return collocations(documents(spark, data_dir), Scratch(spark))
