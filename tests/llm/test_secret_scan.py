@@ -5,9 +5,11 @@ All keys, passwords and tokens here are random strings made up for the test.
 
 from __future__ import annotations
 
+import pathlib
 import random
 import re
 import string
+import sysconfig
 
 from pyspark.sql import functions as F
 
@@ -82,6 +84,23 @@ def test_short_random_strings_at_each_length(spark):
         assert sum(bool(all_secrets(f"see {name}".encode(), odds)) for name in names) <= 2, length
 
 
+def test_ordinary_code_is_not_secret(spark):
+    """By models of plain prose, with and without secrets, on modules they were not trained on."""
+    rng = random.Random(10)
+    folder = pathlib.Path(sysconfig.get_path("stdlib"))
+    code = b"".join(path.read_bytes() for name in ("asyncio", "email", "http", "logging", "unittest", "xml")
+                    for path in sorted((folder / name).rglob("*.py")))
+    names = sorted(set(re.findall(rb"[A-Za-z_][A-Za-z0-9_]{11,}", code)))
+    assert len(names) > 2000
+    keys = ["".join(rng.choices(string.ascii_letters + string.digits, k=16)).encode() for _ in range(1000)]
+    ordinary = [b"HttpURLConnectionFactory2", b"trace_dispatch_call", b"/usr/bin/env", b"-" * 20, b"=" * 40]
+    for texts in (corpus(rng), [" ".join(WORDS * 30)]):
+        odds = train(spark.createDataFrame([(t,) for t in texts], "text string"))
+        assert sum(bool(all_secrets(name, odds)) for name in names) <= len(names) // 100
+        assert sum(bool(all_secrets(b"key " + key, odds)) for key in keys) >= 980
+        assert not any(all_secrets(text, odds) for text in ordinary)
+
+
 def test_spans_count_characters_and_rows_stay(spark):
     odds = train(spark.createDataFrame([(t,) for t in corpus(random.Random(8))], "text string"))
     secret = "é token: 0123456789abcdef0123"

@@ -1,16 +1,20 @@
 """Secrets in text: known shapes, and random strings told apart from identifiers.
 
-Two character Markov models read each run of 12 or more identifier characters. One
-is trained on strings labelled as secrets, the other on ordinary writing, and
-the log-likelihood ratio says which of them the run looks like. The labels come
-from the known shapes: what they match is a secret, the rest is not. A corpus
-without any match leaves the secrets' model even over all characters, which is
-what a random string looks like.
+Two character Markov models read each run of 12 or more identifier characters,
+and the log-likelihood ratio says which of them the run looks like. One is
+trained on ordinary text: the corpus without what the known shapes match, and
+the source code of Python's standard library, so that a corpus of prose knows
+names, paths and ruled lines too. The other is trained on secrets: the values
+that the known shapes match, and even random strings, so that a corpus without
+any secret works as well. In each model both samples weigh the same.
 """
 
 from __future__ import annotations
 
+import functools
+import pathlib
 import re
+import sysconfig
 from collections.abc import Iterator
 
 import numpy as np
@@ -56,6 +60,11 @@ def known_secrets(text: bytes) -> list[Span]:
     return sorted(found, key=lambda span: (span[0], span[2]))
 
 
+def secret_value(match: bytes, kind: int) -> bytes:
+    """A match without the name that a value is assigned to."""
+    return ASSIGN.fullmatch(match)[2] if kind == 0 else match
+
+
 def blanked(text: bytes, spans: list[Span]) -> bytes:
     """The text with spaces in place of the spans."""
     if not spans:
@@ -73,20 +82,35 @@ def pair_counts(text: bytes) -> np.ndarray:
     return np.bincount(pairs, minlength=(STATES + 1) ** 2).reshape(STATES + 1, -1)[:-1, :-1].ravel()
 
 
-def random_odds(counts: np.ndarray) -> np.ndarray:
-    """Log-likelihood ratio of each transition, secret against ordinary.
+def shares(counts: np.ndarray, usual: np.ndarray | float) -> np.ndarray:
+    """How likely each state follows each other one: what a corpus shows, with
+    ``usual`` shares for what it does not, and the usual shares, half each."""
+    counts = counts.reshape(STATES, STATES)
+    seen = (counts + STATES * usual) / (counts.sum(axis=1, keepdims=True) + STATES)
+    return (seen + usual) / 2
 
-    ``counts`` has the transition counts of ordinary writing and of secrets.
-    """
-    smooth = counts.reshape(2, STATES, STATES) + 1.0
-    ordinary, secret = np.log(smooth / smooth.sum(axis=2, keepdims=True))
-    return secret - ordinary
+
+@functools.cache
+def code_shares() -> np.ndarray:
+    """How likely each state follows each other one in the standard library's top-level modules."""
+    modules = sorted(pathlib.Path(sysconfig.get_path("stdlib")).glob("*.py"))
+    counts = sum((pair_counts(blanked(text, known_secrets(text)))
+                  for text in map(pathlib.Path.read_bytes, modules)), np.zeros(STATES * STATES, np.int64))
+    smooth = counts.reshape(STATES, STATES) + 1.0
+    return smooth / smooth.sum(axis=1, keepdims=True)
+
+
+def random_odds(ordinary: np.ndarray, secret: np.ndarray) -> np.ndarray:
+    """Log-likelihood ratio of each transition, secret against ordinary, from
+    their counts in a corpus."""
+    return np.log(shares(secret, 1 / STATES)) - np.log(shares(ordinary, code_shares()))
 
 
 def train(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     """Train both models on all texts; returns the table of ``random_odds``.
 
     The table has one number per pair of characters, whatever the corpus holds.
+    A corpus without any such pair gives zeros, by which nothing looks random.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,8 +118,10 @@ def train(docs: DataFrame, text_col: str = "text") -> np.ndarray:
         for batch in batches:
             for value in batch.column(0):
                 if text := value.as_py():
-                    ordinary = pair_counts(blanked(text, known_secrets(text)))
-                    total += ordinary, pair_counts(text) - ordinary
+                    known = known_secrets(text)
+                    total[0] += pair_counts(blanked(text, known))
+                    for start, end, kind in known:
+                        total[1] += pair_counts(secret_value(text[start:end], kind))
         seen = np.flatnonzero(total.ravel())
         yield pa.RecordBatch.from_arrays(
             [pa.array(seen), pa.array(total.ravel()[seen])], names=["transition", "times"]
@@ -107,7 +133,7 @@ def train(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     counts = np.zeros(2 * STATES * STATES)
     for row in counted.groupBy("transition").agg(F.sum("times").alias("times")).collect():
         counts[row.transition] = row.times
-    return random_odds(counts)
+    return random_odds(*np.split(counts, 2)) if counts.any() else counts[:STATES * STATES].reshape(STATES, -1)
 
 
 def all_secrets(text: bytes, odds: np.ndarray) -> list[Span]:
