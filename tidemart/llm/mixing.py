@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from tidemart.llm.columns import all_columns
 from tidemart.sinks.scratch import Scratch
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -94,7 +95,7 @@ def mix(
     gives an empty result.
     """
     sized = docs.select(
-        F.struct(*docs.columns).alias("doc"), word_count(text_col).alias("size"),
+        F.struct(*all_columns(docs)).alias("doc"), word_count(text_col).alias("size"),
         F.col(source_col).alias("source"), F.xxhash64(F.lit(SEED), id_col, text_col).alias("hash"),
     )
     sizes = source_sizes(

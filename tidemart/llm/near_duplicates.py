@@ -25,6 +25,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
+from tidemart.llm.columns import all_columns, quoted
 from tidemart.operators.components import connected_components
 from tidemart.sinks.scratch import Scratch
 
@@ -181,7 +182,8 @@ def near_duplicate_groups(
     labelled = distinct.join(groups, "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint")
     )
-    smallest = labelled.groupBy("component").agg(F.min("least").alias("component_id"))
+    # Stored, so that the join can split a large group.
+    smallest = scratch.save(labelled.groupBy("component").agg(F.min("least").alias("component_id")))
     of_print = labelled.join(smallest, "component").select("fingerprint", "component_id")
     return prints.join(of_print, "fingerprint").select(
         F.col("id").alias(id_col), "fingerprint", "component_id"
@@ -199,12 +201,12 @@ def without_near_duplicates(
     """One row of each near-duplicate group: the one with the smallest id.
 
     All columns stay. Repeated rows count as copies, and a row without an id
-    stays only if its group has none with an id. ``docs`` must read a stored
-    table, so that its rows come in the same order twice.
+    stays only if its group has none with an id. The rows are stored once with
+    a number each, as numbers given twice need not agree.
     """
     place = F.struct(F.col(id_col).isNull(), F.col(id_col), F.monotonically_increasing_id())
-    rows = docs.select(place.alias("place"), F.struct(*docs.columns).alias("doc"))
-    texts = rows.select("place", F.col(f"doc.`{text_col}`").alias("text"))
+    rows = scratch.save(docs.select(place.alias("place"), F.struct(*all_columns(docs)).alias("doc")))
+    texts = rows.select("place", F.col(f"doc.{quoted(text_col)}").alias("text"))
     groups = near_duplicate_groups(texts, scratch, "place", "text", shingle_words, max_bits)
     kept = groups.where("place = component_id").select(F.col("place.col3").alias("kept"))
     return rows.join(kept, F.col("place.col3") == F.col("kept"), "left_semi").select("doc.*")

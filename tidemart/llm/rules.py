@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tidemart.llm.columns import all_columns, quoted
+
 MEASURES = (
     "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words",
     "n_upper", "n_letters",
@@ -112,9 +114,9 @@ def with_ledger(docs: DataFrame, text_col: str = "text", name: str = "ledger") -
     failures = bits[0]
     for bit in bits[1:]:
         failures = failures.bitwiseOR(bit)
-    others = [F.col(f"row.`{c}`").alias(c) for c in docs.columns if c != name]
+    others = [F.col(f"row.{quoted(c)}").alias(c) for c in docs.columns if c != name]
     return (
-        docs.select(F.struct(*docs.columns).alias("row"), measured(text_col).alias("m"))
+        docs.select(F.struct(*all_columns(docs)).alias("row"), measured(text_col).alias("m"))
         .select("row", "m.*")
         .select(*others, F.struct(*MEASURES, failures.alias("failures")).alias(name))
     )

@@ -31,6 +31,8 @@ from tokenizers import Tokenizer
 
 CHUNK_BYTES = 1 << 16
 WORDS_KEPT = 500_000
+#: Longer words are not kept: without spaces, a "word" can be a whole text.
+KEPT_BYTES = 64
 WHITE_SPACE = b" \t\n\v\f\r"
 WORD_END = "\0"
 PLAIN_WORD = re.compile(r"[!-~À-ÿ]+")
@@ -93,6 +95,8 @@ class WordTable(dict):
         self.of = of
 
     def __missing__(self, word: bytes):
+        if len(word) > KEPT_BYTES:
+            return self.of(word)
         if len(self) >= WORDS_KEPT:
             self.clear()
         found = self[word] = self.of(word)
