@@ -9,9 +9,9 @@ import pytest
 
 from tests.conftest import data_dir
 from tests.oracle import assert_same
-from tidemart.plans import activity, alerts, changes, ingest, orders, sales
+from tidemart.plans import activity, alerts, changes, ingest, orders, sales, topics
 
-MODULES = [ingest, activity, changes, orders, sales, alerts]
+MODULES = [ingest, activity, changes, orders, sales, alerts, topics]
 
 
 def _pairs():
@@ -28,7 +28,7 @@ PAIRS = list(_pairs())
 
 
 def test_every_query_has_reference_sql():
-    assert len(PAIRS) == 48
+    assert len(PAIRS) == 49
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

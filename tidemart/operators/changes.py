@@ -256,8 +256,8 @@ def order_line_rejects(routed: DataFrame) -> DataFrame:
     return _rejects(check_lines(routed))
 
 
-def order_line_decode(routed: DataFrame) -> DataFrame:
-    """Typed order lines, one per line id, with their envelope's arrival time."""
+def kept_lines(routed: DataFrame) -> DataFrame:
+    """Typed order lines, one per line id, with the version of the kept message."""
     accepted = check_lines(routed).where(F.col("reason").isNull())
     latest = _latest(accepted, "id", [*LINE_FIELDS, *VERSION, "arrival_time"])
     return latest.select(
@@ -269,17 +269,36 @@ def order_line_decode(routed: DataFrame) -> DataFrame:
         "img_url",
         F.col("sku_num").cast("int").alias("sku_num"),
         "arrival_time",
+        *VERSION,
     )
 
 
+def order_line_decode(routed: DataFrame) -> DataFrame:
+    """Typed order lines, one per line id, with their envelope's arrival time."""
+    return kept_lines(routed).drop(*VERSION)
+
+
 # Users ------------------------------------------------------------------------
 
+def check_users(routed: DataFrame, keep=()) -> DataFrame:
+    """User messages with their fields and ``reason`` (null when usable)."""
+    reason = _first_failure([(~F.col("is_object"), "not_json"), (F.col("id").isNull(), "null_id")])
+    return _fields(routed, USER_INFO, USER_FIELDS, keep).withColumn("reason", reason)
+
+
+def user_rejects(routed: DataFrame) -> DataFrame:
+    """User messages that name no user, with the reason."""
+    return _rejects(check_users(routed))
+
+
 def user_versions(routed: DataFrame) -> DataFrame:
     """Usable user after-images (a JSON object with an id) and their version."""
-    rows = _fields(routed, USER_INFO, USER_FIELDS)
-    return rows.where(F.col("is_object") & F.col("id").isNotNull()).select(
-        *USER_FIELDS, *VERSION
-    )
+    return check_users(routed).where(F.col("reason").isNull()).select(*USER_FIELDS, *VERSION)
+
+
+def kept_users(routed: DataFrame) -> DataFrame:
+    """The after-image of each user with the greatest version, and that version."""
+    return _latest(user_versions(routed), "id", [*USER_FIELDS, *VERSION])
 
 
 def user_snapshot(routed: DataFrame) -> DataFrame:
@@ -287,5 +306,4 @@ def user_snapshot(routed: DataFrame) -> DataFrame:
 
     An update is a full after-image, so it replaces the whole row.
     """
-    latest = _latest(user_versions(routed), "id", [*USER_FIELDS, *VERSION])
-    return latest.select(*USER_COLUMNS)
+    return kept_users(routed).select(*USER_COLUMNS)
