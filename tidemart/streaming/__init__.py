@@ -16,21 +16,20 @@ from tidemart.streaming.jobs import (
     SaleDetailJob,
     UserSnapshotJob,
     late_rows,
-    read_late_rows,
     run_until_done,
-    save_late_rows,
 )
+from tidemart.streaming.lateness import ENTRIES, LateRowsJob
 
 __all__ = [
     "AlertJob",
     "ChangeRouteJob",
     "DauJob",
+    "ENTRIES",
+    "LateRowsJob",
     "LogCollectJob",
     "OrderJob",
     "SaleDetailJob",
     "UserSnapshotJob",
     "late_rows",
-    "read_late_rows",
     "run_until_done",
-    "save_late_rows",
 ]

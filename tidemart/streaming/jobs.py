@@ -8,8 +8,8 @@ the same code decodes, routes, validates and picks rows in both modes.
 Event time is the receive time for app logs and the arrival time for change
 envelopes. Jobs that upsert keyed tables take ``compact_every``: every that
 many micro-batches the table is folded into a snapshot, so reads stay bounded. ``lateness`` is the watermark delay: rows older than the watermark
-are dropped by stateful operators and counted in the query progress
-(``numRowsDroppedByWatermark``), which ``late_rows`` reports.
+are dropped by stateful operators. ``late_rows`` gives Spark's own count of them,
+taken after partial aggregation; ``LateRowsJob`` counts them one by one.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ from tidemart.sinks import KeyedTable, path_exists, write_partitioned
 
 DEFAULT_LOG_LATENESS = "2 days"
 DEFAULT_CHANGE_LATENESS = "2 hours"
-# How long to wait for a finished query's last progress reports.
-LISTENER_SECONDS = 30
+# How long to wait for a finished query's progress reports before giving up with an error.
+LISTENER_SECONDS = 60
 
 
 def _start(
@@ -98,14 +98,17 @@ def run_until_done(query: StreamingQuery) -> list[dict]:
     streams.addListener(log)
     try:
         reports = list(map(_as_dict, query.recentProgress))  # of before the log began
-        running = query.isActive
         query.awaitTermination()
-        if running:
-            log.ended.wait(LISTENER_SECONDS)
-        reports += [*log.reports, *map(_as_dict, query.recentProgress)]
+        # The query keeps its last reports; earlier ones can still be on their way to the log.
+        for _ in range(LISTENER_SECONDS):
+            every = [*reports, *log.reports, *map(_as_dict, query.recentProgress)]
+            found = {int(report["batchId"]): report for report in every}
+            if not found or len(found) == max(found) - min(found) + 1:
+                return list(found.values())
+            log.ended.wait(1)
+        raise TimeoutError(f"progress reports of {query.name} are missing")
     finally:
         streams.removeListener(log)
-    return list({int(report["batchId"]): report for report in reports}.values())
 
 
 def _as_dict(progress) -> dict:
@@ -127,39 +130,6 @@ def late_rows(job: str, progress: list) -> list[dict]:
     return report
 
 
-LATE_ROWS_SCHEMA = (
-    "job STRING, batch_id BIGINT, operator STRING, late_rows BIGINT, watermark STRING"
-)
-
-
-def save_late_rows(spark: SparkSession, job: str, progress: list, path: str) -> None:
-    """Append a run's late-row counts to the report table at ``path``.
-
-    Rows are partitioned by job and micro-batch and written with dynamic
-    overwrite, so reporting a batch again replaces its rows.
-    """
-    report = late_rows(job, progress)
-    if not report:
-        return
-    rows = spark.createDataFrame(
-        [(r["job"], r["batch_id"], r["operator"], r["late_rows"], r["watermark"]) for r in report],
-        LATE_ROWS_SCHEMA,
-    )
-    write_partitioned(
-        rows.withColumn("job_name", F.col("job")).withColumn("batch", F.col("batch_id")),
-        path, ["job_name", "batch"],
-    )
-
-
-def read_late_rows(spark: SparkSession, path: str) -> DataFrame:
-    """The late-row report written by ``save_late_rows``."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], LATE_ROWS_SCHEMA)
-    return spark.read.parquet(path).select(
-        "job", "batch_id", "operator", "late_rows", "watermark"
-    )
-
-
 # Log collection ---------------------------------------------------------------
 
 @dataclass
