@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemart.operators import changes, orders
 from tidemart.plans import activity as activity_plans
 from tidemart.plans.activity import DEFAULT_DAY, DAU_SQL, _as_date
-from tidemart.plans.changes import ORDERS_SQL, routed
+from tidemart.plans.changes import ORDER_CURRENT_SQL, ORDERS_SQL, routed
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +71,8 @@ ORDER_STATUS_DAILY_SQL = "WITH " + ORDERS_SQL + """
 SELECT create_date, order_status, CAST(count(*) AS BIGINT) AS orders,
        CAST(sum(total_amount) AS DECIMAL(26,2)) AS order_amount
 FROM orders GROUP BY create_date, order_status"""
+
+ORDER_AMOUNT_LIVE_SQL = "WITH current AS (" + ORDER_CURRENT_SQL + """)
+SELECT create_date, create_hour, order_status, count(*) AS orders,
+       CAST(sum(total_amount) AS DECIMAL(26,2)) AS order_amount
+FROM current GROUP BY ALL"""

@@ -7,6 +7,7 @@ restart from the checkpoint or a replayed micro-batch leaves its tables
 unchanged.
 """
 
+from tidemart.streaming.amounts import OrderAmountJob
 from tidemart.streaming.jobs import (
     AlertJob,
     ChangeRouteJob,
@@ -27,6 +28,7 @@ __all__ = [
     "ENTRIES",
     "LateRowsJob",
     "LogCollectJob",
+    "OrderAmountJob",
     "OrderJob",
     "SaleDetailJob",
     "UserSnapshotJob",
