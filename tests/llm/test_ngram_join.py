@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemart.llm import ngram_join
-from tidemart.llm.ngram_join import similar_groups
+from tidemart.llm.ngram_join import remaining_pairs, similar_groups
 from tidemart.sinks.scratch import Scratch
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -60,7 +60,7 @@ def test_groups_match_all_pairs(spark):
     assert len(set(check(spark, rows).values())) < len(rows) - 60
 
 
-@pytest.mark.parametrize("share", [1 << 19, 200])
+@pytest.mark.parametrize("share", [1 << 23, 200])
 def test_near_copies_chains_and_a_common_passage(spark, monkeypatch, share):
     """With a small share, the passage's n-grams count as common."""
     monkeypatch.setattr(ngram_join, "COMMON_SHARE", share)
@@ -78,6 +78,14 @@ def test_near_copies_chains_and_a_common_passage(spark, monkeypatch, share):
     assert {groups[400 + i] for i in range(30)} == {400}
 
 
+def test_shared_lists_add_up_whichever_group_is_the_main_one(spark):
+    """Sets 1 and 2 share four n-grams; two are led by one group, two by the other."""
+    rows = [(ngram, number, 20, 5, number) for ngram in range(4) for number in (1, 2)]
+    rows += [(ngram, 3 + ngram, 20, 1, 1 + ngram % 2) for ngram in range(4)]
+    lists = spark.createDataFrame(rows, "ngram long, number long, n long, degree long, group long")
+    assert [tuple(r) for r in remaining_pairs(lists, 80).collect()] == [(1, 20, 2, 20)]
+
+
 def test_null_ids_repeated_rows_and_empty_table(spark):
     schema = "doc_id long, text string"
     rows = [(None, "a b c d e f"), (7, "a b c d e f"), (7, "a b c d e f"), (None, "z"), (None, None)]

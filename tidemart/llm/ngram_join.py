@@ -34,12 +34,10 @@ from tidemart.sinks.scratch import Scratch
 COMMON = np.int64(1 << 62)
 FRAGMENT_BITS = 4
 #: An n-gram is common if it makes up one in so many of all.
-COMMON_SHARE = 1 << 19
+COMMON_SHARE = 1 << 23
 BLOCK_NGRAMS = 4_000_000
 #: Places in the filter of sets to compare.
 FILTER_BITS = 24
-#: Typical sets are tried so often before the remaining pairs are listed.
-TYPICAL_ROUNDS = 2
 FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -79,15 +77,16 @@ def in_order(hashes: np.ndarray, common: np.ndarray) -> np.ndarray:
 def common_ngrams(texts: DataFrame, size: int, scratch: Scratch) -> np.ndarray:
     """N-grams that make up at least one in ``COMMON_SHARE`` of all, sorted.
 
-    There are at most twice ``COMMON_SHARE`` of them, whatever the corpus. An
-    n-gram common overall is common in some block of documents, so each block
-    reports only what reaches half the share there.
+    There are at most ``COMMON_SHARE`` of them, whatever the corpus. Each block of
+    documents reports what it holds more than once. An n-gram that is common but
+    never repeats in a block may be missed, which costs work but changes no
+    result: any order finds the same pairs.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def report() -> pa.RecordBatch:
             ngrams, times = np.unique(np.concatenate(block), return_counts=True)
-            often = times * 2 * COMMON_SHARE >= waiting
+            often = times > 1
             return pa.RecordBatch.from_arrays(
                 [pa.array(np.append(ngrams[often], -1)), pa.array(np.append(times[often], waiting))],
                 names=["ngram", "times"])
@@ -108,7 +107,7 @@ def common_ngrams(texts: DataFrame, size: int, scratch: Scratch) -> np.ndarray:
     total = counted.where("ngram = -1").first()
     if not total:
         return np.zeros(0, np.int64)
-    often = counted.where((F.col("ngram") >= 0) & (F.col("times") * 2 * COMMON_SHARE >= total.times))
+    often = counted.where((F.col("ngram") >= 0) & (F.col("times") * COMMON_SHARE >= total.times))
     return np.sort(often.select("ngram").toArrow().column(0).to_numpy())
 
 
@@ -167,13 +166,13 @@ def linked(a: str, b: str, shared: str, similarity: int) -> Column:
     return F.col(shared) * (100 + similarity) >= (F.col(a) + F.col(b)) * similarity
 
 
-def could_link(a: str, b: str, shared: str, similarity: int) -> Column:
+def could_link(a: str, b: str, shared: Column, similarity: int) -> Column:
     """Whether sets that share so many of their first n-grams could be similar enough.
 
     Past the end of the list that ends first, they share at most the rest of that set.
     """
     rest = F.ceil(F.greatest(a, b) * similarity / 100) - 1
-    return (F.col(shared) + rest) * (100 + similarity) >= (F.col(a) + F.col(b)) * similarity
+    return (shared + rest) * (100 + similarity) >= (F.col(a) + F.col(b)) * similarity
 
 
 def similar_sizes(a: Column, b: Column, similarity: int) -> Column:
@@ -181,44 +180,59 @@ def similar_sizes(a: Column, b: Column, similarity: int) -> Column:
 
 
 def typical_pairs(lists: DataFrame, similarity: int) -> DataFrame:
-    """Each set with the typical set of another group that it shares most lists with.
+    """Each set with the typical set that it shares most lists with.
 
-    ``lists`` has a row for each ``ngram`` and ``number`` of a set, with ``n``,
-    ``group`` and ``degree``, the number of its n-grams that other sets have too.
+    ``lists`` has a row for each ``ngram`` and ``number`` of a set, with ``n``
+    and ``degree``, the number of its first n-grams that other sets have too.
     Edits make n-grams of their own, so the original among near copies leads.
+    Each class of sizes has its own leader, and sets also meet the one of the
+    class below, which ties the classes of one group together.
     """
-    leader = F.max(F.struct("degree", "number", "n", "group")).alias("leader")
-    met = lists.join(lists.groupBy("ngram").agg(leader), "ngram").where(
-        (F.col("group") != F.col("leader.group"))
-        & similar_sizes(F.col("n"), F.col("leader.n"), similarity))
+    size_class = F.floor(F.log(100 / similarity, "n"))
+    classed = lists.withColumn("class", size_class)
+    leaders = classed.groupBy("ngram", "class").agg(F.max(F.struct("degree", "number", "n")).alias("leader"))
+    met = (
+        lists.withColumn("class", F.explode(F.array(size_class, size_class - 1)))
+        .join(leaders, ["ngram", "class"])
+        .where((F.col("number") != F.col("leader.number"))
+               & similar_sizes(F.col("n"), F.col("leader.n"), similarity))
+    )
     shared = met.groupBy(
         F.col("number").alias("a"), F.col("n").alias("n_a"),
-        F.col("leader.number").alias("b"), F.col("leader.n").alias("n_b"),
-    ).agg(F.count("*").alias("shared")).where(could_link("n_a", "n_b", "shared", similarity))
-    best = F.max(F.struct("shared", "b", "n_b")).alias("best")
+        F.col("leader.number").alias("b"), F.col("leader.n").alias("n_b"), F.col("leader.degree").alias("degree"),
+    ).agg(F.count("*").alias("shared")).where(could_link("n_a", "n_b", F.col("shared"), similarity))
+    best = F.max(F.struct("shared", "degree", "b", "n_b")).alias("best")
     return shared.groupBy("a", "n_a").agg(best).select("a", "n_a", "best.b", "best.n_b")
 
 
 def remaining_pairs(lists: DataFrame, similarity: int) -> DataFrame:
     """All pairs of sets of different groups that could link.
 
-    Sets of a list's main group need not meet each other, only the others.
+    Sets of a list's main group need not meet each other, only the others. Two
+    sets share at most as many first n-grams as either shares with any set.
     """
     main = (
         lists.groupBy("ngram", "group").agg(F.count("*").alias("members"))
         .groupBy("ngram").agg(F.max(F.struct("members", "group")).alias("main"), F.count("*").alias("groups"))
         .where("groups > 1").select("ngram", F.col("main.group").alias("main"))
     )
-    mixed = lists.join(main, "ngram").select("ngram", "number", "n", "group", "main")
+    mixed = lists.join(main, "ngram").select("ngram", "number", "n", "degree", "group", "main")
     one = mixed.where("group != main").select(
-        "ngram", F.col("number").alias("a"), F.col("n").alias("n_a"), F.col("group").alias("group_a"))
-    other = mixed.select("ngram", F.col("number").alias("b"), F.col("n").alias("n_b"), "group", "main")
+        "ngram", F.col("number").alias("a"), F.col("n").alias("n_a"), F.col("degree").alias("degree_a"),
+        F.col("group").alias("group_a"))
+    other = mixed.select("ngram", F.col("number").alias("b"), F.col("n").alias("n_b"), "degree", "group", "main")
     once = (F.col("group") == F.col("main")) | (F.col("a") < F.col("b"))
     met = one.join(other, "ngram").where(
-        (F.col("group_a") != F.col("group")) & once & similar_sizes(F.col("n_a"), F.col("n_b"), similarity))
+        (F.col("group_a") != F.col("group")) & once & similar_sizes(F.col("n_a"), F.col("n_b"), similarity)
+        & could_link("n_a", "n_b", F.least("degree", "degree_a"), similarity))
+    # A pair can meet either way round, as lists differ in their main group.
+    sides = [F.struct(F.col(x).alias("number"), F.col(n).alias("n")) for x, n in (("a", "n_a"), ("b", "n_b"))]
+    pair = met.select(F.least(*sides).alias("one"), F.greatest(*sides).alias("other")).select(
+        F.col("one.number").alias("a"), F.col("one.n").alias("n_a"),
+        F.col("other.number").alias("b"), F.col("other.n").alias("n_b"))
     return (
-        met.groupBy("a", "n_a", "b", "n_b").agg(F.count("*").alias("shared"))
-        .where(could_link("n_a", "n_b", "shared", similarity)).select("a", "n_a", "b", "n_b")
+        pair.groupBy("a", "n_a", "b", "n_b").agg(F.count("*").alias("shared"))
+        .where(could_link("n_a", "n_b", F.col("shared"), similarity)).select("a", "n_a", "b", "n_b")
     )
 
 
@@ -273,17 +287,14 @@ def similar_groups(
         groups = connected_components(found, scratch)
         return scratch.save(groups.select(F.col("vertex").alias("number"), F.col("component").alias("group")))
 
-    def in_groups(table: DataFrame) -> DataFrame:
+    def in_groups(table: DataFrame, groups: DataFrame) -> DataFrame:
         return table.join(groups, "number", "left").withColumn("group", F.coalesce("group", "number"))
 
-    found = docs.sparkSession.createDataFrame([], "a long, b long")
-    groups = docs.sparkSession.createDataFrame([], "number long, group long")
-    for _ in range(TYPICAL_ROUNDS):
-        found = found.union(links(typical_pairs(in_groups(lists), similarity)))
-        groups = grouped(found)
-    groups = grouped(found.union(links(remaining_pairs(scratch.save(in_groups(lists)), similarity))))
+    found = links(typical_pairs(lists, similarity))
+    apart = scratch.save(in_groups(lists, grouped(found)))
+    groups = grouped(found.union(links(remaining_pairs(apart, similarity))))
 
-    members = scratch.save(in_groups(sets.select("key", "number", "least")))
+    members = scratch.save(in_groups(sets.select("key", "number", "least"), groups))
     smallest = scratch.save(members.groupBy("group").agg(F.min("least").alias("component_id")))
     of_key = scratch.save(members.join(smallest, "group").select("key", "component_id"))
     return rows.join(of_key, "key", "left").select(
