@@ -9,9 +9,11 @@ import pytest
 
 from tests.conftest import data_dir
 from tests.oracle import assert_same
-from tidemart.plans import activity, alerts, changes, ingest, orders, sales, topics
+from tidemart.plans import (
+    activity, alerts, changes, devices, ingest, orders, payments, products, sales, topics,
+)
 
-MODULES = [ingest, activity, changes, orders, sales, alerts, topics]
+MODULES = [ingest, activity, changes, orders, sales, alerts, topics, devices, payments, products]
 
 
 def _pairs():
@@ -28,7 +30,7 @@ PAIRS = list(_pairs())
 
 
 def test_every_query_has_reference_sql():
-    assert len(PAIRS) == 49
+    assert len(PAIRS) == 56
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

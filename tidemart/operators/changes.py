@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tidemart.functions import (
     decimal_text_ok,
@@ -39,6 +40,7 @@ ROUTES = {
 NEW_ORDER = "new_order"
 ORDER_DETAIL = "order_detail"
 USER_INFO = "user_info"
+PAYMENT = "payment"
 
 ORDER_FIELDS = [
     "id", "province_id", "consignee", "order_comment", "consignee_tel", "order_status",
@@ -49,6 +51,7 @@ ORDER_FIELDS = [
 ORDER_COLUMNS = [*ORDER_FIELDS, "create_date", "create_hour"]
 LINE_FIELDS = ["id", "order_id", "sku_name", "sku_id", "order_price", "img_url", "sku_num"]
 LINE_COLUMNS = [*LINE_FIELDS, "arrival_time"]
+PAYMENT_FIELDS = ["id", "order_id", "total_amount"]
 USER_FIELDS = ["id", "login_name", "user_level", "birthday", "gender"]
 USER_COLUMNS = [*USER_FIELDS, "change_seq"]
 
@@ -66,13 +69,13 @@ def topic_of(table: Column, op: Column) -> Column:
     return expr
 
 
-def route_changes(change_log: DataFrame, topics: list[str] | None = None) -> DataFrame:
+def route_changes(change_log: DataFrame, topics: list[str] | None = None, keep=()) -> DataFrame:
     """Routed after-images, one message per element of ``data``, copies included.
 
     ``pos`` is the element's 0-based position; ``value`` its text unchanged,
     valid JSON or not. Before-images are ignored. ``topics`` narrows the
     output to some topics; their tables become a plain ``IN`` filter that
-    reaches the Parquet scan.
+    reaches the Parquet scan. ``keep`` names extra envelope columns to carry.
     """
     if topics is not None:
         tables = sorted({t for (t, _o), topic in ROUTES.items() if topic in topics})
@@ -81,6 +84,7 @@ def route_changes(change_log: DataFrame, topics: list[str] | None = None) -> Dat
         (F.col("entry_type") == F.lit(ROUTED_ENTRY))
         & (F.col("database") == F.lit(ROUTED_DATABASE))
     ).select(
+        *keep,
         "change_seq",
         "arrival_time",
         topic_of(F.col("table_name"), F.col("op")).alias("topic"),
@@ -89,8 +93,9 @@ def route_changes(change_log: DataFrame, topics: list[str] | None = None) -> Dat
     if topics is not None:
         envelopes = envelopes.where(F.col("topic").isin(*topics))
     return envelopes.select(
-        "change_seq", "topic", "arrival_time", F.posexplode("data").alias("pos", "value")
-    ).select("change_seq", F.col("pos").cast("int").alias("pos"), "topic", "arrival_time", "value")
+        *keep, "change_seq", "topic", "arrival_time", F.posexplode("data").alias("pos", "value")
+    ).select(
+        *keep, "change_seq", F.col("pos").cast("int").alias("pos"), "topic", "arrival_time", "value")
 
 
 def change_route(change_log: DataFrame) -> DataFrame:
@@ -235,6 +240,36 @@ def current_orders(versions: DataFrame) -> DataFrame:
     return latest.where(F.col("op") != F.lit("DELETE")).select(*cleansed_columns())
 
 
+# Payments ---------------------------------------------------------------------
+
+def check_payments(change_log: DataFrame) -> DataFrame:
+    """Inserted payments with their fields and ``reason`` (null when accepted)."""
+    inserted = change_log.where(
+        (F.col("entry_type") == F.lit(ROUTED_ENTRY)) & (F.col("database") == F.lit(ROUTED_DATABASE))
+        & (F.col("table_name") == F.lit("payment_info")) & (F.col("op") == F.lit("INSERT")))
+    messages = inserted.select(
+        "change_seq", "arrival_time", F.lit(PAYMENT).alias("topic"),
+        F.posexplode("data").alias("pos", "value"))
+    amount = F.col("total_amount").try_cast(MONEY)
+    reason = _first_failure([
+        (~F.col("is_object"), "not_json"),
+        (F.col("id").isNull() | F.col("order_id").isNull(), "null_id"),
+        (~decimal_text_ok(F.col("total_amount")) | amount.isNull(), "bad_total_amount"),
+    ])
+    return _fields(messages, PAYMENT, PAYMENT_FIELDS).withColumn("reason", reason)
+
+
+def payment_rejects(checked: DataFrame) -> DataFrame:
+    """Payments that cannot be decoded, with the first failing reason."""
+    return _rejects(checked)
+
+
+def kept_payments(checked: DataFrame) -> DataFrame:
+    """Accepted payments, one per id: the latest message of each."""
+    latest = _latest(checked.where(F.col("reason").isNull()), "id", PAYMENT_FIELDS)
+    return latest.withColumn("total_amount", F.col("total_amount").cast(MONEY))
+
+
 # Order lines ------------------------------------------------------------------
 
 def check_lines(routed: DataFrame) -> DataFrame:
@@ -307,3 +342,25 @@ def user_snapshot(routed: DataFrame) -> DataFrame:
     An update is a full after-image, so it replaces the whole row.
     """
     return kept_users(routed).select(*USER_COLUMNS)
+
+
+def dated_users(change_log: DataFrame) -> DataFrame:
+    """Usable user after-images, each with the commit time it holds from."""
+    routed = route_changes(change_log, [USER_INFO], keep=["commit_time"])
+    checked = check_users(routed, keep=["commit_time"]).where(F.col("reason").isNull())
+    return checked.select(*USER_FIELDS, F.col("commit_time").alias("valid_from"), *VERSION)
+
+
+def user_history(versions: DataFrame) -> DataFrame:
+    """Every version of each user with the time range in which it held.
+
+    A version ends where the user's next one begins; the last has no end. Of
+    versions that begin together the latest change counts. One sort per user
+    settles both: a version whose successor begins at the same time never held,
+    which also drops repeated deliveries.
+    """
+    in_time = Window.partitionBy("id").orderBy("valid_from", *VERSION)
+    ended = versions.withColumn("valid_to", F.lead("valid_from").over(in_time))
+    held = F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))
+    return ended.where(held).select(
+        "id", "valid_from", "valid_to", *[name for name in USER_FIELDS if name != "id"])

@@ -148,14 +148,19 @@ def buyer_columns(users_prefix: str = "u_") -> list[Column]:
     ]
 
 
-def _with_buyer(rows: DataFrame, users: DataFrame) -> DataFrame:
-    """Join the current user of each row's ``user_id``, if known."""
-    u = users.select(
+def _user_side(users: DataFrame, *keep: str) -> DataFrame:
+    return users.select(
         F.col("id").alias("u_id"),
         F.col("gender").alias("u_gender"),
         F.col("birthday").alias("u_birthday"),
         F.col("user_level").alias("u_user_level"),
+        *keep,
     )
+
+
+def _with_buyer(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """Join the current user of each row's ``user_id``, if known."""
+    u = _user_side(users)
     return rows.join(u, rows["user_id"] == F.col("u_id"), "left")
 
 
@@ -171,6 +176,20 @@ def enrich(sales: DataFrame, users: DataFrame, keep=()) -> DataFrame:
     return _with_buyer(sales, users).select(*SALE_COLUMNS, *buyer_columns(), *keep)
 
 
+def enrich_as_ordered(sales: DataFrame, history: DataFrame) -> DataFrame:
+    """Add the buyer as they were when the order was made.
+
+    ``history`` holds each user's versions with ``valid_from`` and an exclusive
+    ``valid_to``. They do not overlap, so a sale meets at most one; it gets
+    nulls when none held.
+    """
+    made = F.timestamp_millis(utc_ms_of_datetime(F.col("create_time")))
+    held = (F.col("valid_from") <= made) & (F.col("valid_to").isNull() | (F.col("valid_to") > made))
+    u = _user_side(history, "valid_from", "valid_to")
+    return sales.join(u, (F.col("user_id") == F.col("u_id")) & held, "left").select(
+        *SALE_COLUMNS, *buyer_columns())
+
+
 def reenrich(stored: DataFrame, users: DataFrame) -> DataFrame:
     """Stored enriched sales with the buyer as now known, and whether that changed."""
     now = F.struct(*buyer_columns())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemart.operators import changes
-from tidemart.sinks import store_by_date
+from tidemart.sinks import KeyedTable, store_by_date
 from tidemart.sinks.scratch import Scratch
 from tidemart.sources import CHANGE_LOG, read_table
 
@@ -57,6 +57,32 @@ def user_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.user_snapshot(routed(spark, data_dir, [changes.USER_INFO]))
 
 
+def user_versions_table(path: str) -> KeyedTable:
+    """The stored versions of all users, one per user and commit time."""
+    text = {name: "string" for name in changes.USER_FIELDS}
+    return KeyedTable(
+        path=path, key=["id", "valid_from"], order=changes.VERSION,
+        columns=[*changes.USER_FIELDS, "valid_from"], hidden=changes.VERSION,
+        types={**text, "valid_from": "timestamp", "change_seq": "bigint", "pos": "int"})
+
+
+def load_user_versions(table: KeyedTable, change_log: DataFrame, load: int) -> None:
+    """Add the user changes of one numbered load; a load that is run again replaces itself."""
+    table.write_batch(changes.dated_users(change_log), load)
+
+
+def user_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Every version of each user with the time range in which it held.
+
+    Versions are stored under ``out``, by default a folder of its own in the
+    shared work folder, and given their ranges when read, so that a change which
+    arrives late takes its place in time.
+    """
+    table = user_versions_table(out or f"{Scratch(spark).folder}/user_versions")
+    load_user_versions(table, read_table(spark, data_dir, CHANGE_LOG), 0)
+    return changes.user_history(table.versions(spark))
+
+
 # Reference SQL (DuckDB).
 MESSAGES_SQL = """
 envelopes AS (
@@ -187,6 +213,18 @@ SELECT change_seq, pos, reason, value FROM line_checked WHERE reason IS NOT NULL
 USER_SNAPSHOT_SQL = "WITH " + MESSAGES_SQL + "," + USERS_SQL + """
 SELECT * FROM users"""
 
+HISTORY_SQL = """
+user_history AS (
+  SELECT id, valid_from, lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from) AS valid_to,
+         r.login_name AS login_name, r.user_level AS user_level, r.birthday AS birthday, r.gender AS gender
+  FROM (SELECT id, commit_time AS valid_from, arg_max(user_fields, (change_seq, pos)) AS r
+        FROM user_fields JOIN (SELECT DISTINCT change_seq, commit_time FROM change_log) USING (change_seq)
+        WHERE id IS NOT NULL GROUP BY id, commit_time)
+)"""
+
+USER_HISTORY_SQL = "WITH " + MESSAGES_SQL + "," + USERS_SQL + "," + HISTORY_SQL + """
+SELECT * FROM user_history"""
+
 ORDER_CURRENT_SQL = """WITH images AS (
   SELECT DISTINCT change_seq, arrival_time,
          CASE WHEN op IN ('INSERT', 'UPDATE') THEN data WHEN op = 'DELETE' THEN old END AS list

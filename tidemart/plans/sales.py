@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemart.operators import changes, ingest, sales
 from tidemart.plans.activity import DEFAULT_CUTOFF, DEFAULT_DAY, _as_date
-from tidemart.plans.changes import LINES_SQL, ORDERS_SQL, USERS_SQL, routed
+from tidemart.plans.changes import HISTORY_SQL, LINES_SQL, ORDERS_SQL, USERS_SQL, routed, user_history
 from tidemart.plans.ingest import EVENTS_SQL
 from tidemart.sinks import store_by_date
 from tidemart.sinks.scratch import Scratch
@@ -51,6 +51,11 @@ def sale_detail_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.enrich(sale_detail(spark, data_dir), _users(spark, data_dir))
 
 
+def sale_detail_as_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale detail with the buyer as they were when the order was made."""
+    return sales.enrich_as_ordered(sale_detail(spark, data_dir), user_history(spark, data_dir))
+
+
 def sale_search(
     spark: SparkSession, data_dir: str, day=DEFAULT_DAY, keyword: str = DEFAULT_KEYWORD
 ) -> DataFrame:
@@ -186,6 +191,16 @@ FROM orders o WHERE o.id NOT IN (SELECT order_id FROM sale)"""
 
 SALE_DETAIL_ENRICHED_SQL = "WITH " + ENRICHED_SQL + "\nSELECT * FROM enriched"
 
+SALE_DETAIL_AS_ORDERED_SQL = "WITH " + SALES_SQL + "," + USERS_SQL + "," + HISTORY_SQL + """
+SELECT s.*, u.gender AS user_gender,
+  CASE WHEN regexp_full_match(u.birthday, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+       THEN CAST(date_diff('day', CAST(try_strptime(u.birthday, '%Y-%m-%d') AS DATE), s.dt) // 365 AS INTEGER)
+  END AS user_age,
+  u.user_level
+FROM sale s LEFT JOIN user_history u
+  ON s.user_id = u.id AND epoch_us(u.valid_from) <= epoch_us(strptime(s.create_time, '%Y-%m-%d %H:%M:%S'))
+     AND (u.valid_to IS NULL OR epoch_us(u.valid_to) > epoch_us(strptime(s.create_time, '%Y-%m-%d %H:%M:%S')))"""
+
 SALE_SEARCH_SQL = "WITH " + SEARCH_SQL + "\nSELECT * FROM matches"
 
 SALE_SEARCH_COUNT_SQL = "WITH " + SEARCH_SQL + "\nSELECT CAST(count(*) AS BIGINT) AS total FROM matches"
