@@ -14,12 +14,25 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 #: worked on in blocks, and rendered in as many parts.
 BLOCK_TURNS = 512
 TEMPLATE = ("<|im_start|>", "\n", "<|im_end|>\n")
+#: A mark of the template inside a message, with any backslashes it already has.
+MARK_IN_TEXT = r"<\|(\\*im_(?:start|end)\|>)"
+#: Two 64-bit hashes name a beginning, so that chance matches stay out of reach
+#: for any number of conversations.
+SEEDS = (1, 2)
 
 
-def _hash(*columns: str) -> Column:
+def _hash(seed: int, *columns: str) -> Column:
     """A 64-bit hash that tells null from any value, as a number that can be summed."""
     marked = [part for c in columns for part in (F.col(c).isNull(), F.col(c))]
-    return F.xxhash64(*marked).cast("decimal(20,0)")
+    return F.xxhash64(F.lit(seed), *marked).cast("decimal(20,0)")
+
+
+def escaped(text: Column) -> Column:
+    """Text in which no mark of the template works, so that it cannot begin or end a turn.
+
+    Each mark gets a backslash after its ``<|``; taking one away gives the text back.
+    """
+    return F.regexp_replace(text, MARK_IN_TEXT, r"<|\\$1")
 
 
 def messages(
@@ -51,23 +64,22 @@ def prefixes(said: DataFrame) -> DataFrame:
     that holds much of the log is spread over tasks.
     """
     turns = said.groupBy("conv_id", "block", "turn").agg(
-        F.sum(_hash("turn", "role", "text")).alias("own"))
-    blocks = turns.groupBy("conv_id", "block").agg(F.sum("own").alias("own"))
+        *[F.sum(_hash(seed, "turn", "role", "text")).alias(f"own{seed}") for seed in SEEDS])
+    blocks = turns.groupBy("conv_id", "block").agg(
+        *[F.sum(f"own{seed}").alias(f"own{seed}") for seed in SEEDS])
     by_block = Window.partitionBy("conv_id").orderBy("block")
+    earlier = by_block.rowsBetween(Window.unboundedPreceding, -1)
     before = blocks.select(
-        "conv_id", "block",
-        F.coalesce(F.sum("own").over(by_block.rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("before"),
-        F.lead("block").over(by_block).isNull().alias("last_block"),
-    )
+        "conv_id", "block", F.lead("block").over(by_block).isNull().alias("last_block"),
+        *[F.coalesce(F.sum(f"own{seed}").over(earlier), F.lit(0)).alias(f"before{seed}") for seed in SEEDS])
     by_turn = Window.partitionBy("conv_id", "block").orderBy("turn")
-    return (
-        turns.withColumn("within", F.sum("own").over(by_turn))
-        .withColumn("last_turn", F.lead("turn").over(by_turn).isNull())
-        .join(before, ["conv_id", "block"])
-        .select("conv_id", "turn", (F.col("before") + F.col("within")).alias("hash"),
-                (F.col("last_block") & F.col("last_turn")).alias("is_last"))
-    )
+    within = turns.select(
+        "conv_id", "block", "turn", F.lead("turn").over(by_turn).isNull().alias("last_turn"),
+        *[F.sum(f"own{seed}").over(by_turn).alias(f"within{seed}") for seed in SEEDS])
+    sums = [(F.col(f"before{seed}") + F.col(f"within{seed}")).alias(f"sum{seed}") for seed in SEEDS]
+    return within.join(before, ["conv_id", "block"]).select(
+        "conv_id", "turn", F.struct(*sums).alias("hash"),
+        (F.col("last_block") & F.col("last_turn")).alias("is_last"))
 
 
 def maximal_conversations(said: DataFrame) -> DataFrame:
@@ -89,7 +101,8 @@ def render_conversations(log: DataFrame, **columns: str) -> DataFrame:
     conversation of many turns comes in several parts, to be joined in order.
     Turns are ordered by number, then role and text if a number repeats. A null
     role is rendered as ``user`` and a null text as empty, but they count as
-    different from those when conversations are compared. See ``messages`` for
+    different from those when conversations are compared. Marks of the template
+    inside a message are escaped, and a role stays on one line. See ``messages`` for
     the column names to give and the rows that are left out.
     """
     said = messages(log, **columns)
@@ -100,7 +113,7 @@ def render_conversations(log: DataFrame, **columns: str) -> DataFrame:
         .agg(F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
     )
     rendered = F.transform("turns", lambda t: F.concat(
-        opening, F.coalesce(t["role"], F.lit("user")), middle,
-        F.coalesce(t["text"], F.lit("")), closing))
+        opening, escaped(F.regexp_replace(F.coalesce(t["role"], F.lit("user")), r"[\r\n]+", " ")), middle,
+        escaped(F.coalesce(t["text"], F.lit(""))), closing))
     return parts.select("conv_id", "part", "last_turn", "copies",
                         F.array_join(rendered, "").alias("text"))
