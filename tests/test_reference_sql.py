@@ -30,7 +30,7 @@ PAIRS = list(_pairs())
 
 
 def test_every_query_has_reference_sql():
-    assert len(PAIRS) == 56
+    assert len(PAIRS) == 57
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

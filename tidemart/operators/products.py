@@ -1,19 +1,54 @@
-"""What customers do with products: the way from a click to a payment, products
+"""What customers do with products: the most clicked ones, the way from a click to a payment, products
 bought together, and the words that find them."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tidemart.functions import utc_date_of_ms, utc_ms_of_datetime
 
 CLICK = "clickItem"
 ADD_TO_CART = "addCart"
+# Length of the live top list.
+HOT_ITEMS = 10
 # The longest piece of a word that the search index holds, in characters.
 PIECE = 3
 
 
+def item_clicks(actions: DataFrame) -> DataFrame:
+    """Clicks on known products: ``recv_id, recv_time, itemid``.
+
+    Spark moves filters below a stream's watermark unless they name its time
+    column. This one does, so that other actions also move the watermark on and
+    an hour closes even if nobody clicks afterwards.
+    """
+    clicked = F.when((F.col("evid") == F.lit(CLICK)) & F.col("itemid").isNotNull(), F.col("recv_time"))
+    return actions.where(clicked.isNotNull()).select("recv_id", "recv_time", "itemid")
+
+
+def hourly_clicks(clicks: DataFrame) -> DataFrame:
+    """Clicks per product in every hour that starts at a full five minutes.
+
+    Panes of five minutes are counted first and then summed, in batch and on
+    streams alike.
+    """
+    panes = clicks.groupBy(F.window("recv_time", "5 minutes").alias("pane"), "itemid").agg(
+        F.count(F.lit(1)).alias("clicks"))
+    hour = F.window(F.window_time("pane"), "1 hour", "5 minutes").alias("hour")
+    return panes.groupBy(hour, "itemid").agg(F.sum("clicks").alias("clicks"))
+
+
+def top_items(counted: DataFrame, n: int = HOT_ITEMS) -> DataFrame:
+    """The ``n`` most clicked products of each hour; ties go to the smaller id."""
+    order = Window.partitionBy("hour").orderBy(F.desc("clicks"), "itemid")
+    ranked = counted.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    return ranked.select(
+        F.col("hour.start").alias("window_start"), F.col("hour.end").alias("window_end"),
+        "rank", "itemid", "clicks")
+
+
 def funnel_actions(actions: DataFrame) -> DataFrame:
     """Clicks and cart additions of known accounts and products: ``uid, itemid, evid, ts``."""
     return actions.where(

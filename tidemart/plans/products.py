@@ -1,4 +1,4 @@
-"""Product queries: the purchase funnel, products bought together, and a stored
+"""Product queries: hourly top lists, the purchase funnel, products bought together, and a stored
 table of sales that any part of a product name finds."""
 
 from __future__ import annotations
@@ -18,6 +18,13 @@ from tidemart.sinks.scratch import Scratch
 from tidemart.sources import APP_LOGS, read_table
 
 
+def hot_items(spark: SparkSession, data_dir: str, n: int = products.HOT_ITEMS) -> DataFrame:
+    """The most clicked products of every hour, one hour starting every five minutes."""
+    received = ingest.receive_logs(read_table(spark, data_dir, APP_LOGS))
+    clicks = products.item_clicks(ingest.event_rows(received, keep=["recv_time"]))
+    return products.top_items(products.hourly_clicks(clicks.dropDuplicates(["recv_id"])), n)
+
+
 def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts per day and product that clicked, carted, ordered and paid."""
     actions = ingest.event_rows(ingest.receive_logs(read_table(spark, data_dir, APP_LOGS)))
@@ -91,6 +98,17 @@ def sale_search_suggest(spark: SparkSession, data_dir: str, out: str | None = No
 
 
 # Reference SQL (DuckDB).
+HOT_ITEMS_SQL = "WITH " + EVENTS_SQL + """,
+counted AS (
+  SELECT epoch_ms((ts // 300000 - k) * 300000) AS window_start, itemid, count(*) AS clicks
+  FROM events, range(12) t(k) WHERE evid = 'clickItem' AND itemid IS NOT NULL GROUP BY ALL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY clicks DESC, itemid) AS rank FROM counted
+)
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, rank, itemid, clicks
+FROM ranked WHERE rank <= 10"""
+
 PURCHASE_FUNNEL_SQL = "WITH " + SALES_SQL + "," + EVENTS_SQL + "," + PAYMENTS_SQL + """,
 clicks AS (
   SELECT uid, itemid, min(ts) AS clicked_at FROM events

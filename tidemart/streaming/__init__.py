@@ -19,6 +19,7 @@ from tidemart.streaming.jobs import (
     late_rows,
     run_until_done,
 )
+from tidemart.streaming.hot_items import HotItemsJob
 from tidemart.streaming.lateness import ENTRIES, LateRowsJob
 
 __all__ = [
@@ -26,6 +27,7 @@ __all__ = [
     "ChangeRouteJob",
     "DauJob",
     "ENTRIES",
+    "HotItemsJob",
     "LateRowsJob",
     "LogCollectJob",
     "OrderAmountJob",
