@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from tests.builders import at
 from tidemart.operators import changes, ingest
-from tidemart.sources.kafka import OFFSET_BITS, app_logs_from_topic, change_log_from_topic
+from tidemart.sources.kafka import OFFSET_BITS, PARTITION_BITS, app_logs_from_topic, change_log_from_topic
 
 RECORDS = "value STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
 
@@ -28,6 +30,13 @@ def test_log_records_become_receipts(spark):
     assert topics == {5: "startup", (3 << OFFSET_BITS) + 5: "event"}
 
 
+@pytest.mark.parametrize("partition, offset", [(1 << PARTITION_BITS, 0), (0, 1 << OFFSET_BITS)])
+def test_coordinates_without_room_in_a_receipt_id_fail(spark, partition, offset):
+    records = spark.createDataFrame([("{}", partition, offset, at("2024-01-15 10:00:00"))], RECORDS)
+    with pytest.raises(Exception, match="too large for a receipt id"):
+        app_logs_from_topic(records).collect()
+
+
 def test_change_records_become_envelopes(spark):
     envelope = {
         "change_seq": 9, "arrival_time": "2024-01-15T09:00:00Z", "entry_type": "ROWDATA",

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
+
+import pytest
 
 from tests.builders import change_log, line, order, user
 from tidemart.operators import changes, sales
@@ -103,6 +106,28 @@ def test_pages_partition_the_result(spark):
     assert [r.pos for p in pages for r in p] == list(range(25))
 
 
+def test_ranked_pages_equal_sorted_ones_and_read_only_their_ranges(spark, tmp_path):
+    enriched = _matches(spark, [(f"item {i}", 1, "M") for i in range(90)])
+    matches = sales.search(enriched, dt.date(2024, 1, 15), "item")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"  # would put so few rows in one range
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    ranked = sales.RankedSearch(matches, str(tmp_path / "pages"))
+    spark.conf.set(coalesce, before)
+    for start in (0, 7, 40, 85, 90, 500):
+        assert ranked.page(start, 10).collect() == sales.search_page(matches, start, 10).collect()
+    # A page that begins with the second range reads nothing of the first.
+    (first, rows), (second, _), *_ = ranked.counts
+    plan = ranked.page(rows, 10)._jdf.queryExecution().executedPlan().toString()
+    filters = re.search(r"PartitionFilters: \[(.*?)\]", plan).group(1)
+    ranges = re.findall(r"\d+", re.sub(r"#\d+", "", filters))
+    assert str(second) in ranges and str(first) not in ranges
+    none = sales.RankedSearch(matches.where("false"), str(tmp_path / "none"))
+    assert none.page(0, 10).count() == 0
+    with pytest.raises(ValueError):
+        ranked.page(-1, 10)
+
+
 def test_age_bands_and_gender_shares(spark):
     enriched = _matches(spark, [("x", 19, "M"), ("x", 20, "F"), ("x", 29, ""), ("x", 30, None),
                                 ("x", None, "M")])

@@ -60,24 +60,26 @@ def bucketed(actions: DataFrame, window_ms: int = WINDOW_MS, pane_ms: int = PANE
     return with_pane.withColumn("bucket", F.explode(buckets)).repartition("mid", "bucket")
 
 
-def panes(bucketed_actions: DataFrame) -> DataFrame:
-    """Per device, bucket and pane: coupon accounts and items, the pane's actions
-    (each receipt once, ordered by ts then evid), and whether an item was clicked."""
-    grouped = bucketed_actions.groupBy("mid", "bucket", "pane").agg(
+def _pane_summary() -> list[Column]:
+    """A pane's coupon accounts and items, its actions (each receipt once, ordered
+    by ts then evid), and whether an item was clicked."""
+    acts = F.array_sort(F.collect_set(F.struct("ts", "evid", "recv_id")))
+    return [
         F.collect_set(_coupon(F.col("uid"))).alias("uids"),
         F.collect_set(_coupon(F.col("itemid"))).alias("items"),
-        F.collect_set(F.struct("ts", "evid", "recv_id")).alias("acts"),
+        F.transform(acts, lambda a: a["evid"]).alias("evids"),
         F.bool_or(F.col("evid") == F.lit(CLICK)).alias("clicked"),
-    )
-    return grouped.select(
-        "mid",
-        "bucket",
-        "pane",
-        "uids",
-        "items",
-        F.transform(F.array_sort("acts"), lambda a: a["evid"]).alias("evids"),
-        "clicked",
-    )
+    ]
+
+
+def _gathered() -> Column:
+    """The panes of a group as a sorted array."""
+    return F.array_sort(F.collect_list(F.struct("pane", "uids", "items", "evids", "clicked"))).alias("panes")
+
+
+def panes(bucketed_actions: DataFrame) -> DataFrame:
+    """Actions summarised per device, bucket and pane."""
+    return bucketed_actions.groupBy("mid", "bucket", "pane").agg(*_pane_summary())
 
 
 def gather_buckets(pane_rows: DataFrame) -> DataFrame:
@@ -87,9 +89,23 @@ def gather_buckets(pane_rows: DataFrame) -> DataFrame:
     windows need, at most 119, and the rows are already partitioned on
     ``(mid, bucket)``, so this needs no shuffle.
     """
-    return pane_rows.groupBy("mid", "bucket").agg(
-        F.array_sort(F.collect_list(F.struct("pane", "uids", "items", "evids", "clicked"))).alias("panes")
-    )
+    return pane_rows.groupBy("mid", "bucket").agg(_gathered())
+
+
+def buckets_by_time(
+    actions: DataFrame, time_col: str, window_ms: int = WINDOW_MS, pane_ms: int = PANE_MS
+) -> DataFrame:
+    """The buckets of ``gather_buckets`` by two chained time windows.
+
+    On a stream, the first step holds a device's actions of one open pane, and the
+    second only the summaries of closed panes, each in the two buckets that need it.
+    """
+    closed = actions.groupBy("mid", F.window(time_col, f"{pane_ms} milliseconds").alias("w")).agg(*_pane_summary())
+    length, step = f"{2 * window_ms} milliseconds", f"{window_ms} milliseconds"
+    pane = F.floor(F.unix_millis("w.start") / F.lit(pane_ms))
+    gathered = closed.withColumn("pane", pane).groupBy("mid", F.window("w", length, step).alias("b")).agg(_gathered())
+    bucket = F.floor(F.unix_millis("b.start") / F.lit(window_ms))
+    return gathered.select("mid", bucket.alias("bucket"), "panes")
 
 
 def bucket_accounts(panes: Column) -> Column:
@@ -171,6 +187,16 @@ def coupon_alert_windows(
     no extra shuffle.
     """
     buckets = gather_buckets(panes(bucketed(actions, window_ms, pane_ms)))
+    return flag_buckets(buckets, min_accounts, window_ms, pane_ms)
+
+
+def flag_buckets(
+    buckets: DataFrame,
+    min_accounts: int = MIN_ACCOUNTS,
+    window_ms: int = WINDOW_MS,
+    pane_ms: int = PANE_MS,
+) -> DataFrame:
+    """Flagged windows of the buckets that have accounts enough for one."""
     candidates = buckets.where(bucket_accounts(F.col("panes")) >= F.lit(min_accounts))
     return flag_windows(windows_from_buckets(candidates, window_ms, pane_ms), min_accounts)
 

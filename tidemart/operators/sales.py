@@ -19,6 +19,7 @@ from pyspark.sql.window import Window
 from tidemart.functions import age_in_years, contains_all_terms, utc_ms_of_datetime
 from tidemart.functions.time import MS_PER_HOUR
 from tidemart.operators.running import with_running
+from tidemart.sinks import write_partitioned
 
 SALE_COLUMNS = [
     "order_detail_id", "order_id", "order_status", "create_time", "user_id", "sku_id",
@@ -27,6 +28,8 @@ SALE_COLUMNS = [
 BUYER_COLUMNS = ["user_gender", "user_age", "user_level"]
 ENRICHED_COLUMNS = [*SALE_COLUMNS, *BUYER_COLUMNS]
 MATCH_SECONDS = 3600
+# The order of a search's pages; line ids are unique.
+PAGE_ORDER = ["create_time", "order_detail_id"]
 
 # Age bands and gender labels of the dashboard's charts.
 AGE_BANDS = ["20岁以下", "20-30岁", "30岁以上", "unknown"]
@@ -251,18 +254,55 @@ def search_page(matches: DataFrame, start: int = 0, size: int = 20) -> DataFrame
 
     The sort is a top-(start + size) per partition, so only the page and the
     rows before it are ever sorted together; numbering the at most ``size``
-    rows of the page is then a tiny single task.
+    rows of the page is then a tiny single task. That suits first pages; for
+    later ones see ``RankedSearch``.
     """
+    _check_page(start, size)
+    return _page(matches, start, size, start)
+
+
+def _check_page(start: int, size: int) -> None:
     if size not in (10, 20, 50, 100):
         raise ValueError("page size must be 10, 20, 50 or 100")
     if start < 0:
         raise ValueError("start must be zero or more")
-    order = [F.col("create_time").asc(), F.col("order_detail_id").asc()]
-    page = matches.orderBy(*order).offset(start).limit(size)
-    numbered = page.withColumn(
-        "pos", (F.row_number().over(Window.orderBy(*order)) - 1 + F.lit(start)).cast("bigint")
-    )
-    return numbered.select("pos", *ENRICHED_COLUMNS)
+
+
+def _page(rows: DataFrame, skip: int, size: int, pos: int) -> DataFrame:
+    """``size`` rows after the first ``skip``, numbered from ``pos``."""
+    page = rows.orderBy(*PAGE_ORDER).offset(skip).limit(size)
+    number = F.row_number().over(Window.orderBy(*PAGE_ORDER)) - 1 + F.lit(pos)
+    return page.select(number.cast("bigint").alias("pos"), *ENRICHED_COLUMNS)
+
+
+class RankedSearch:
+    """A search's matches, stored so that any page costs about the same.
+
+    The matches are written once in ranges of the page order, and the ranges'
+    row counts tell which of them hold a page. Only those are read and sorted,
+    so no task receives the rows before the page.
+    """
+
+    def __init__(self, matches: DataFrame, path: str):
+        spark = matches.sparkSession
+        ranges = matches.select(*ENRICHED_COLUMNS).repartitionByRange(*PAGE_ORDER)
+        rows = ranges.withColumn("range", F.spark_partition_id())
+        write_partitioned(rows, path, ["range"])
+        self.stored = spark.read.schema(rows.schema).parquet(path)
+        # One count for each range, of which there are at most as many as shuffle partitions.
+        self.counts = sorted((r["range"], r["count"]) for r in self.stored.groupBy("range").count().collect())
+
+    def page(self, start: int = 0, size: int = 20) -> DataFrame:
+        """The same rows as ``search_page``."""
+        _check_page(start, size)
+        holding, skip, before = [], start, 0
+        for number, count in self.counts:
+            if before + count <= start:
+                skip -= count
+            elif before < start + size:
+                holding.append(number)
+            before += count
+        return _page(self.stored.where(F.col("range").isin(holding)), skip, size, start)
 
 
 def _shares(counts: DataFrame, labels: list[str], label_col: str) -> DataFrame:

@@ -78,8 +78,14 @@ def sale_search_page(
     start: int = 0,
     size: int = 20,
 ) -> DataFrame:
-    """One page of a day-and-keyword search in a stable order."""
-    return sales.search_page(sale_search(spark, data_dir, day, keyword), start, size)
+    """One page of a day-and-keyword search in a stable order.
+
+    To turn many pages of one search, keep its ``RankedSearch``.
+    """
+    matches = sale_search(spark, data_dir, day, keyword)
+    if start <= 0:
+        return sales.search_page(matches, start, size)
+    return sales.RankedSearch(matches, f"{Scratch(spark).folder}/pages").page(start, size)
 
 
 def sale_age_shares(

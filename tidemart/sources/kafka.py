@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tidemart.sources.tables import CHANGE_LOG, SCHEMAS
 
-# A receipt id from the record's coordinates: partition in the high bits,
-# offset in the low 40 bits, unique within one topic.
-OFFSET_BITS = 40
+# A receipt id from the record's coordinates: partition in the high 15 bits,
+# offset in the low 48 bits, unique within one topic.
+PARTITION_BITS, OFFSET_BITS = 15, 48
 
 
 def read_topic(
@@ -40,10 +40,15 @@ def read_topic(
 
 
 def app_logs_from_topic(records: DataFrame, collector: str = "kafka") -> DataFrame:
-    """Log records as ``app_logs`` rows; the broker timestamp is the receive time."""
+    """Log records as ``app_logs`` rows; the broker timestamp is the receive time.
+
+    Fails on a record whose partition or offset has no room in the receipt id.
+    """
     receipt = F.shiftleft(F.col("partition").cast("bigint"), OFFSET_BITS) + F.col("offset")
+    fits = (F.col("partition") < 1 << PARTITION_BITS) & (F.col("offset") < 1 << OFFSET_BITS)
+    refused = F.raise_error(F.lit("partition or offset too large for a receipt id")).cast("bigint")
     return records.select(
-        receipt.alias("recv_id"),
+        F.when(fits, receipt).otherwise(refused).alias("recv_id"),
         F.col("timestamp").alias("recv_time"),
         F.lit(collector).alias("collector"),
         F.col("value").alias("line"),

@@ -425,11 +425,13 @@ ALERT_TYPES = {
 class AlertJob:
     """Detect coupon abuse on the action stream into an alert index.
 
-    The stream keeps each device's actions per bucket: a window of twice the
-    alert window (ten minutes) sliding by one alert window (five minutes).
-    The bucket starting at ``b`` holds every action that the alert windows
-    starting in ``[b, b + 5 min)`` can contain, so each action is kept in two
-    buckets of state instead of sixty window states. Append mode publishes a
+    Two window aggregations are chained. The first summarises each device's
+    actions in panes of five seconds. The second gathers closed panes in
+    buckets: windows of twice the alert window (ten minutes) sliding by one
+    alert window (five minutes). The bucket starting at ``b`` holds every pane
+    that the alert windows starting in ``[b, b + 5 min)`` can contain, so a
+    pane is kept in two buckets of state instead of sixty windows, and is
+    added once, when it is complete. Append mode publishes a
     bucket only once the watermark has passed its end; by then every alert
     window it owns is closed too, so no event can still enter one and a late
     click still suppresses it. The sink turns each published bucket into its
@@ -457,26 +459,14 @@ class AlertJob:
         timed = logs.withWatermark("recv_time", self.lateness)
         events = ingest.event_rows(ingest.receive_logs(timed), keep=["recv_time"])
         acts = events.where(F.col("mid").isNotNull() & F.col("evid").isNotNull())
-        window_s = self.window_ms // 1000
-        buckets = acts.groupBy(
-            "mid", F.window("recv_time", f"{2 * window_s} seconds", f"{window_s} seconds").alias("b")
-        ).agg(F.collect_set(F.struct("ts", "evid", "recv_id", "uid", "itemid")).alias("acts"))
+        buckets = alerts.buckets_by_time(acts, "recv_time", self.window_ms, self.pane_ms)
         index = self.index_def
         min_accounts, window_ms, pane_ms = self.min_accounts, self.window_ms, self.pane_ms
         compact_every = self.compact_every
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            actions = batch.select(
-                "mid",
-                F.floor(F.unix_millis(F.col("b.start")) / F.lit(window_ms)).alias("bucket"),
-                F.explode("acts").alias("a"),
-            ).select("mid", "bucket", "a.*").withColumn(
-                "pane", F.floor(F.col("ts") / F.lit(pane_ms))
-            )
-            gathered = alerts.gather_buckets(alerts.panes(actions))
-            candidates = gathered.where(alerts.bucket_accounts(F.col("panes")) >= F.lit(min_accounts))
-            windows = alerts.windows_from_buckets(candidates, window_ms, pane_ms)
-            index.write_batch(alerts.flag_windows(windows, min_accounts), batch_id, compact_every)
+            flagged = alerts.flag_buckets(batch, min_accounts, window_ms, pane_ms)
+            index.write_batch(flagged, batch_id, compact_every)
 
         return _start(buckets, "alerts", os.path.join(self.root, "_checkpoint"), handle,
                       trigger=trigger, state_partitions=self.state_partitions)
