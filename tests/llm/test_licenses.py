@@ -67,6 +67,13 @@ def test_usual_wordings(spark):
         f"This library {free} Lesser General Public License": {"lgpl"},
         f"This program {free} Affero General Public License": {"agpl"},
         "Copyright. All rights reserved.": {"all-rights-reserved"},
+        "The MIT License (MIT)\n\nCopyright (c) somebody": {"mit"},
+        "License: MIT": {"mit"},
+        "This package is MIT licensed.": {"mit"},
+        "License: GPL v3": {"gpl-3.0"},
+        "Text under https://creativecommons.org/licenses/by-sa/4.0/ unless noted": {"cc-by-sa-4.0"},
+        "see http://creativecommons.org/licenses/by/ for terms": {"cc-by"},
+        "GNU AFFERO GENERAL PUBLIC LICENSE\n Version 3, 19 November 2007": {"agpl-3.0"},
         "All rights are reserved": set(),
     }
     docs = spark.createDataFrame(list(enumerate(rows)), SCHEMA)

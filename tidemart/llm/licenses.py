@@ -53,6 +53,8 @@ OWN_WORDINGS = [
     ("unlicense", "This is free and unencumbered software released into the public domain"),
     ("gfdl", "Permission is granted to copy, distribute and/or modify this document under the "
              "terms of the GNU Free Documentation License"),
+    ("agpl-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("mit", "The MIT License (MIT)"),
     ("all-rights-reserved", "All rights reserved"),
 ]
 
@@ -88,22 +90,32 @@ for _license, _name, _versions in [
             f"GNU {_license}v{_version}", f"{_license}v{_version}", f"{_license} v{_version}",
             f"{_license}-{_full}",
         ]
+#: Web addresses that stand for a licence.
+LINKS = [("cc0-1.0", "creativecommons.org/publicdomain/zero/1.0"),
+         ("apache-2.0", "www.apache.org/licenses/LICENSE-2.0"),
+         ("mit", "opensource.org/licenses/MIT")]
 for _terms, _name in [
     ("by", "Attribution"), ("by-sa", "Attribution-ShareAlike"), ("by-nd", "Attribution-NoDerivatives"),
     ("by-nc", "Attribution-NonCommercial"), ("by-nc-sa", "Attribution-NonCommercial-ShareAlike"),
     ("by-nc-nd", "Attribution-NonCommercial-NoDerivatives"),
 ]:
     NAMES[f"cc-{_terms}"] = [f"CC {_terms}", f"Creative Commons {_name}"]
+    LINKS.append((f"cc-{_terms}", f"creativecommons.org/licenses/{_terms}"))
     for _version, _port in [("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International")]:
         NAMES[f"cc-{_terms}-{_version}"] = [
             f"CC {_terms} {_version}", f"Creative Commons {_name} {_version}",
             f"Creative Commons {_name} {_version} {_port} License"]
+        LINKS.append((f"cc-{_terms}-{_version}", f"creativecommons.org/licenses/{_terms}/{_version}"))
 
 #: What comes before a name; "under" alone says enough only before one that is spelled out.
 VERBS = ("Licensed ", "Released ", "Distributed ", "Available ", "Published ")
 SPELLED_OUT = ("Public License", "Documentation License", "Creative Commons")
 
-NOTICES = OWN_WORDINGS + [
+NOTICES = OWN_WORDINGS + LINKS + [
+    (license, wording) for license, names in NAMES.items() for name in names
+    for wording in (f"License: {name}", f"{name} licensed")
+    if not any(part in name for part in SPELLED_OUT) or wording.startswith("License")
+] + [
     (license, f"{verb}under {article}{name}")
     for license, names in NAMES.items() for name in names
     for verb in (("",) if any(part in name for part in SPELLED_OUT) else VERBS)
