@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tidemart.llm import ngram_join
-from tidemart.llm.ngram_join import remaining_pairs, similar_groups
+from tidemart.llm.ngram_join import (
+    PARITY_WORDS, close_enough, linked, parities, remaining_pairs, similar_groups,
+)
 from tidemart.sinks.scratch import Scratch
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -80,12 +83,30 @@ def test_near_copies_chains_and_a_common_passage(spark, monkeypatch, share):
 
 def test_shared_lists_add_up_whichever_group_is_the_main_one(spark):
     """Sets 1 and 2 share four n-grams; two are led by one group, two by the other."""
-    rows = [(ngram, number, 20, 5, number) for ngram in range(4) for number in (1, 2)]
-    rows += [(ngram, 3 + ngram, 20, 1, 1 + ngram % 2) for ngram in range(4)]
-    lists = spark.createDataFrame(rows, "ngram long, number long, n long, degree long, group long")
+    odd = [0] * PARITY_WORDS
+    rows = [(ngram, number, 20, 5, number, odd) for ngram in range(4) for number in (1, 2)]
+    rows += [(ngram, 3 + ngram, 20, 1, 1 + ngram % 2, odd) for ngram in range(4)]
+    lists = spark.createDataFrame(
+        rows, "ngram long, number long, n long, degree long, group long, odd array<long>")
     assert [tuple(r) for r in remaining_pairs(lists, 80).collect()] == [(1, 20, 2, 20)]
 
 
+def test_parities_rule_out_only_pairs_that_cannot_link(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for _ in range(400):
+        n, changed = rng.integers(1, 900), rng.random() * 0.3
+        a = rng.integers(0, 1 << 62, n)
+        b = np.where(rng.random(n) < changed, rng.integers(0, 1 << 62, n), a)
+        shared = len(np.intersect1d(a, b))
+        rows.append((n.item(), n.item(), shared, parities(a).tolist(), parities(b).tolist()))
+    pairs = spark.createDataFrame(rows, "a long, b long, shared long, odd_a array<long>, odd_b array<long>")
+    found = pairs.select(
+        linked("a", "b", "shared", 80).alias("linked"), close_enough("a", "b", "odd_a", "odd_b", 80).alias("close"))
+    counts = {tuple(r[:2]): r[2] for r in found.groupBy("linked", "close").count().collect()}
+    assert (True, False) not in counts and counts[True, True] > 50 and counts[False, False] > 50
+
+
 def test_null_ids_repeated_rows_and_empty_table(spark):
     schema = "doc_id long, text string"
     rows = [(None, "a b c d e f"), (7, "a b c d e f"), (7, "a b c d e f"), (None, "z"), (None, None)]

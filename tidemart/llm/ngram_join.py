@@ -14,7 +14,8 @@ share brings hardly any of them together.
 Equal sets enter once. In a large group of near copies, each set is first
 compared with one typical set that it shares many n-grams with. Only sets that
 are still apart after that meet each other, so a group costs about as many
-comparisons as it has members, not the square.
+comparisons as it has members, not the square. Of those, pairs whose parities
+differ too much to link are left out before anything is counted.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ FRAGMENT_BITS = 4
 #: An n-gram is common if it makes up one in so many of all.
 COMMON_SHARE = 1 << 23
 BLOCK_NGRAMS = 4_000_000
+#: Bits of a set's parities, in words of 64.
+PARITY_WORDS = 8
 #: Places in the filter of sets to compare.
 FILTER_BITS = 24
 FACTOR = 0x9E3779B97F4A7C15
@@ -66,6 +69,15 @@ def set_key(hashes: np.ndarray) -> bytes:
     return xxhash.xxh3_128_digest(hashes.tobytes())
 
 
+def parities(hashes: np.ndarray) -> np.ndarray:
+    """For each of a number of classes of n-grams, whether a set has an odd number of them.
+
+    Two sets differ in at least as many n-grams as parities.
+    """
+    bits = 64 * PARITY_WORDS
+    return np.packbits(np.bincount(hashes & (bits - 1), minlength=bits) & 1).view(np.int64)
+
+
 def in_order(hashes: np.ndarray, common: np.ndarray) -> np.ndarray:
     """A set in the global order, common n-grams last."""
     if not len(common):
@@ -117,22 +129,25 @@ def least_shared(a: Column | int, similarity: int) -> Column | int:
 
 
 def first_ngrams(text: str, size: int, similarity: int, common: np.ndarray) -> Column:
-    """Column with a text's set: its ``key``, size ``n``, and first n-grams in the order."""
-    kind = pa.struct([("key", pa.binary()), ("n", pa.int64()), ("first", pa.list_(pa.int64()))])
+    """Column with a text's set: its ``key``, size ``n``, parities, and first n-grams in the order."""
+    longs = pa.list_(pa.int64())
+    kind = pa.struct([("key", pa.binary()), ("n", pa.int64()), ("odd", longs), ("first", longs)])
 
-    @F.arrow_udf("struct<key: binary, n: long, first: array<long>>")
+    @F.arrow_udf("struct<key: binary, n: long, odd: array<long>, first: array<long>>")
     def read(texts: pa.Array) -> pa.Array:
-        keys, sizes, firsts = [], [], [np.zeros(0, np.int64)]
+        keys, sizes, odd, firsts = [], [], [], [np.zeros(0, np.int64)]
         for text in texts:
             hashes = ngram_hashes(text.as_py(), size)
             n = len(hashes)
             keys.append(set_key(hashes) if n else None)
             sizes.append(n)
+            odd.append(parities(hashes))
             firsts.append(in_order(hashes, common)[:n - least_shared(n, similarity) + 1] if n else hashes)
         ends = pa.array(np.cumsum(list(map(len, firsts))), pa.int32())
         lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(firsts)))
         return pa.StructArray.from_arrays(
-            [pa.array(keys, pa.binary()), pa.array(sizes, pa.int64()), lists], fields=list(kind))
+            [pa.array(keys, pa.binary()), pa.array(sizes, pa.int64()), pa.array(odd, longs), lists],
+            fields=list(kind))
 
     return read(F.col(text).cast("binary"))
 
@@ -175,6 +190,13 @@ def could_link(a: str, b: str, shared: Column, similarity: int) -> Column:
     return (shared + rest) * (100 + similarity) >= (F.col(a) + F.col(b)) * similarity
 
 
+def close_enough(a: str, b: str, odd_a: str, odd_b: str, similarity: int) -> Column:
+    """Whether sets with these parities could be similar enough."""
+    apart = sum(F.bit_count(F.get(odd_a, F.lit(k)).bitwiseXOR(F.get(odd_b, F.lit(k)))) for k in range(PARITY_WORDS))
+    both = F.col(a) + F.col(b)
+    return (both - apart) * (100 + similarity) >= 2 * both * similarity
+
+
 def similar_sizes(a: Column, b: Column, similarity: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * similarity
 
@@ -209,22 +231,24 @@ def remaining_pairs(lists: DataFrame, similarity: int) -> DataFrame:
     """All pairs of sets of different groups that could link.
 
     Sets of a list's main group need not meet each other, only the others. Two
-    sets share at most as many first n-grams as either shares with any set.
+    sets share at most as many first n-grams as either shares with any set, and
+    differ in at least as many n-grams as parities.
     """
     main = (
         lists.groupBy("ngram", "group").agg(F.count("*").alias("members"))
         .groupBy("ngram").agg(F.max(F.struct("members", "group")).alias("main"), F.count("*").alias("groups"))
         .where("groups > 1").select("ngram", F.col("main.group").alias("main"))
     )
-    mixed = lists.join(main, "ngram").select("ngram", "number", "n", "degree", "group", "main")
+    mixed = lists.join(main, "ngram").select("ngram", "number", "n", "odd", "degree", "group", "main")
     one = mixed.where("group != main").select(
         "ngram", F.col("number").alias("a"), F.col("n").alias("n_a"), F.col("degree").alias("degree_a"),
-        F.col("group").alias("group_a"))
-    other = mixed.select("ngram", F.col("number").alias("b"), F.col("n").alias("n_b"), "degree", "group", "main")
+        F.col("odd").alias("odd_a"), F.col("group").alias("group_a"))
+    other = mixed.select("ngram", F.col("number").alias("b"), F.col("n").alias("n_b"), "odd", "degree", "group", "main")
     once = (F.col("group") == F.col("main")) | (F.col("a") < F.col("b"))
     met = one.join(other, "ngram").where(
         (F.col("group_a") != F.col("group")) & once & similar_sizes(F.col("n_a"), F.col("n_b"), similarity)
-        & could_link("n_a", "n_b", F.least("degree", "degree_a"), similarity))
+        & could_link("n_a", "n_b", F.least("degree", "degree_a"), similarity)
+        & close_enough("n_a", "n_b", "odd_a", "odd", similarity))
     # A pair can meet either way round, as lists differ in their main group.
     sides = [F.struct(F.col(x).alias("number"), F.col(n).alias("n")) for x, n in (("a", "n_a"), ("b", "n_b"))]
     pair = met.select(F.least(*sides).alias("one"), F.greatest(*sides).alias("other")).select(
@@ -259,7 +283,8 @@ def similar_groups(
     rows = scratch.save(docs.select(F.col(id_col).alias("id"), read.alias("set")).select("id", "set.*"))
     sets = scratch.save(
         rows.where("n > 0").groupBy("key").agg(
-            F.min("id").alias("least"), F.first("n").alias("n"), F.first("first").alias("first"))
+            F.min("id").alias("least"), F.first("n").alias("n"), F.first("odd").alias("odd"),
+            F.first("first").alias("first"))
         .withColumn("number", F.monotonically_increasing_id()))
 
     postings = sets.select("number", "n", F.explode("first").alias("ngram"))
@@ -291,7 +316,7 @@ def similar_groups(
         return table.join(groups, "number", "left").withColumn("group", F.coalesce("group", "number"))
 
     found = links(typical_pairs(lists, similarity))
-    apart = scratch.save(in_groups(lists, grouped(found)))
+    apart = scratch.save(in_groups(lists, grouped(found)).join(sets.select("number", "odd"), "number"))
     groups = grouped(found.union(links(remaining_pairs(apart, similarity))))
 
     members = scratch.save(in_groups(sets.select("key", "number", "least"), groups))
