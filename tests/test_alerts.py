@@ -66,6 +66,17 @@ def test_window_summary_matches_brute_force(spark):
     assert got == expected
 
 
+def test_windows_that_hold_the_same_actions_are_summarised_once(spark):
+    logs = app_logs(spark, [(i, when, body) for i, (when, body) in enumerate(
+        _device("a", [("1", "10:00:01", "coupon"), ("2", "10:00:11", "coupon")]))])
+    actions = alerts.usable_actions(ingest.event_rows(ingest.receive_logs(logs)))
+    buckets = alerts.gather_buckets(alerts.panes(alerts.bucketed(actions)))
+    runs = sorted((r.first_pane, r.last_pane, len(r.held)) for r in alerts.window_runs(buckets, 60).collect())
+    pane = min(a.ts for a in actions.collect()) // 5000
+    assert runs == [
+        (pane - 59, pane - 58, 1), (pane - 57, pane - 1, 2), (pane, pane, 2), (pane + 1, pane + 2, 1)]
+
+
 def test_flagged_windows_and_minutes(spark):
     actions = _actions(spark)
     flagged = alerts.coupon_alert_windows(actions).collect()

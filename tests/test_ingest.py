@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import json
 
+from pyspark.sql import functions as F
+
 from tests.builders import app_logs
+from tidemart.functions import is_json_object, json_object
 from tidemart.operators import ingest
 
 
@@ -47,3 +50,13 @@ def test_numbers_and_strings_decode_to_the_same_text(spark):
     assert rows[1].pgid == "7" and rows[2].uid is None
     assert (rows[1].log_hour, str(rows[1].log_date)) == ("23", "2024-01-15")
     assert (rows[2].log_hour, str(rows[2].log_date)) == ("00", "2024-01-16")
+
+
+def test_object_check_agrees_with_the_parsed_object(spark):
+    # Made-up bodies: whole objects, broken ones, and texts with more than one value.
+    texts = ['{"a": 1}', ' {"a": [1, 2]}\n', '{}', '{"a": "]"}', '{"a": 1} {"b": 2}', '{"a": 1}, {"b": 2}',
+             '{"a": 1}, null, {"b": 2}', '{"a": 1}}', '{"a": 1', '[{"a": 1}]', '{"a": 1}], {"b": 2}', '"a"', "null", "", None]
+    rows = spark.createDataFrame([(text,) for text in texts], "line STRING")
+    found = rows.select("line", is_json_object(F.col("line")).alias("is"), json_object(F.col("line")).isNotNull().alias("has"))
+    assert {r.line: r["is"] for r in found.collect()} == {text: i < 4 for i, text in enumerate(texts)}
+    assert found.where("is != has").count() == 0

@@ -1,6 +1,6 @@
 """Column expressions shared by the operators. All run inside the JVM."""
 
-from tidemart.functions.json import json_object, stamped_message
+from tidemart.functions.json import is_json_object, json_object, stamped_message
 from tidemart.functions.text import (
     decimal_text_ok,
     mask_prefix,
@@ -23,6 +23,7 @@ __all__ = [
     "contains_all_terms",
     "decimal_text_ok",
     "epoch_ms",
+    "is_json_object",
     "json_object",
     "mask_prefix",
     "plain_int_text_ok",

@@ -113,36 +113,54 @@ def bucket_accounts(panes: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(F.transform(panes, lambda p: p["uids"]))))
 
 
+def window_runs(buckets: DataFrame, span: int) -> DataFrame:
+    """Runs of successive windows that hold the same panes of a bucket.
+
+    What a window of ``span`` panes holds changes only where a pane enters or
+    leaves it, so a bucket has at most two runs more a pane, not one per window.
+    ``first_pane`` and ``last_pane`` are the first and last window start of the
+    run, ``held`` the panes in each of its windows; windows without any are absent.
+    """
+    first = F.col("bucket") * F.lit(span)
+    end = first + F.lit(span)
+    moves = F.flatten(F.transform("panes", lambda p: F.array(p["pane"] - F.lit(span - 1), p["pane"] + F.lit(1))))
+    inner = F.filter(moves, lambda start: (start > first) & (start < end))
+    starts = F.array_sort(F.array_distinct(F.concat(F.array(first), inner, F.array(end))))
+    runs = buckets.select("mid", "panes", starts.alias("starts")).select(
+        "mid", "panes", "starts", F.posexplode(F.slice("starts", F.lit(1), F.size("starts") - F.lit(1))).alias("i", "first_pane"))
+    start = F.col("first_pane")
+    return runs.select(
+        "mid", "first_pane", (F.get("starts", F.col("i") + F.lit(1)) - F.lit(1)).alias("last_pane"),
+        F.filter("panes", lambda p: (p["pane"] >= start) & (p["pane"] < start + F.lit(span))).alias("held"),
+    ).where(F.size("held") > F.lit(0))
+
+
 def windows_from_buckets(
     buckets: DataFrame, window_ms: int = WINDOW_MS, pane_ms: int = PANE_MS
 ) -> DataFrame:
     """Summarise every window start ``60k .. 60k + 59`` of a bucket that holds a
     pane, from the bucket's pane array, with higher-order functions. This
     replaces a hash aggregation over every (window, pane) pair by array work
-    per bucket. Window starts become rows before any window is built, so a row
-    never holds more than one window beside the bucket."""
-    span = window_ms // pane_ms
-    first = F.col("bucket") * F.lit(span)
-    starts = F.sequence(first, first + F.lit(span - 1))
-
-    def inside(w):
-        return lambda p: (p["pane"] >= w) & (p["pane"] <= w + F.lit(span - 1))
-
-    windows = buckets.select(
-        "mid", "panes",
-        F.explode(F.filter(starts, lambda w: F.exists("panes", inside(w)))).alias("first_pane"),
-    ).select("mid", "first_pane", F.filter("panes", inside(F.col("first_pane"))).alias("held"))
+    per bucket. Windows that hold the same panes are summarised once and become
+    rows last, so a row never holds more than one window."""
     held = F.col("held")
-    start_ms = F.col("first_pane") * F.lit(pane_ms)
-    return windows.select(
-        "mid",
-        F.timestamp_millis(start_ms).alias("window_start"),
-        F.timestamp_millis(start_ms + F.lit(window_ms)).alias("window_end"),
+    summaries = window_runs(buckets, window_ms // pane_ms).select(
+        "mid", "first_pane", "last_pane",
         F.array_sort(F.array_distinct(F.flatten(F.transform(held, lambda p: p["uids"])))).alias("uids"),
         F.array_sort(F.array_distinct(F.flatten(F.transform(held, lambda p: p["items"])))).alias("item_ids"),
         F.flatten(F.transform(held, lambda p: p["evids"])).alias("events"),
         F.exists(held, lambda p: p["clicked"]).alias("clicked"),
     )
+    summary = ["uids", "item_ids", "events", "clicked"]
+    start_ms = F.col("start") * F.lit(pane_ms)
+    return summaries.select(
+        "mid", *summary, F.explode(F.sequence("first_pane", "last_pane")).alias("start")
+    ).select(
+        "mid",
+        F.timestamp_millis(start_ms).alias("window_start"),
+        F.timestamp_millis(start_ms + F.lit(window_ms)).alias("window_end"),
+        *summary,
+    )
 
 
 def device_window_summary(

@@ -21,7 +21,7 @@ from pyspark.sql.window import Window
 
 from tidemart.functions import (
     decimal_text_ok,
-    json_object,
+    is_json_object,
     mask_prefix,
     plain_int_text_ok,
     valid_datetime_text,
@@ -118,7 +118,7 @@ def _fields(routed: DataFrame, topic: str, fields: list[str], keep=()) -> DataFr
         "pos",
         "arrival_time",
         "value",
-        json_object(F.col("value")).isNotNull().alias("is_object"),
+        is_json_object(F.col("value")).alias("is_object"),
         F.from_json(F.col("value"), schema).alias("f"),
     )
     return parsed.select(
