@@ -54,3 +54,8 @@ def line(lid, oid, name="Smart Widget", price="5.00", num="2", sku="3"):
 def user(uid, level="1", birthday="2000-01-01", gender="M"):
     return {"id": uid, "login_name": f"u{uid}", "user_level": level, "birthday": birthday,
             "gender": gender}
+
+
+def json_parses(df) -> int:
+    """How many times the plan of ``df`` parses a row's JSON text into fields."""
+    return df._jdf.queryExecution().optimizedPlan().toString().count("from_json(")

@@ -6,7 +6,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from tests.builders import app_logs
+from tests.builders import app_logs, json_parses
 from tidemart.functions import is_json_object, json_object
 from tidemart.operators import ingest
 
@@ -60,3 +60,18 @@ def test_object_check_agrees_with_the_parsed_object(spark):
     found = rows.select("line", is_json_object(F.col("line")).alias("is"), json_object(F.col("line")).isNotNull().alias("has"))
     assert {r.line: r["is"] for r in found.collect()} == {text: i < 4 for i, text in enumerate(texts)}
     assert found.where("is != has").count() == 0
+
+
+def test_a_type_written_with_escapes_is_a_startup(spark):
+    logs = app_logs(spark, [
+        (1, "2024-01-15 10:00:00", r'{"type":"\u0073tartup","mid":"m1"}'),
+        (2, "2024-01-15 10:00:00", {"type": "event", "mid": "startup"}),
+    ])
+    assert [r.recv_id for r in ingest.startup_decode(logs).collect()] == [1]
+    assert [r.recv_id for r in ingest.event_decode(logs).collect()] == [2]
+
+
+def test_filters_on_fields_do_not_parse_a_line_again(spark):
+    received = ingest.receive_logs(app_logs(spark, [(1, "2024-01-15 10:00:00", {"mid": "m1", "evid": "coupon"})]))
+    # Once for the type that routes a line, and once for all its fields.
+    assert json_parses(ingest.event_rows(received).where("mid IS NOT NULL AND evid IS NOT NULL")) == 2

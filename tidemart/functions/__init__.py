@@ -1,6 +1,6 @@
 """Column expressions shared by the operators. All run inside the JVM."""
 
-from tidemart.functions.json import is_json_object, json_object, stamped_message
+from tidemart.functions.json import is_json_object, json_object, parsed_once, stamped_message
 from tidemart.functions.text import (
     decimal_text_ok,
     mask_prefix,
@@ -26,6 +26,7 @@ __all__ = [
     "is_json_object",
     "json_object",
     "mask_prefix",
+    "parsed_once",
     "plain_int_text_ok",
     "search_terms",
     "stamped_message",
