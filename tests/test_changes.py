@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 
-from tests.builders import change_log, line, order, user
+from tests.builders import change_log, json_parses, line, order, user
 from tidemart.operators import changes, orders
 
 
@@ -106,3 +106,9 @@ def test_amounts_of_an_empty_day(spark):
     day = dt.date(2024, 1, 15)
     hourly = orders.amount_hour_compare(spark, cleansed, day).collect()
     assert sum(r.today for r in hourly) == orders.amount_total(cleansed, day).collect()[0].order_amount
+
+
+def test_filters_on_fields_do_not_parse_a_message_again(spark):
+    routed = changes.route_changes(_log(spark))
+    for checked in (changes.check_orders(routed), changes.check_lines(routed), changes.check_users(routed)):
+        assert json_parses(checked.where("reason IS NULL")) == 1

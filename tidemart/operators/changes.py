@@ -23,6 +23,7 @@ from tidemart.functions import (
     decimal_text_ok,
     is_json_object,
     mask_prefix,
+    parsed_once,
     plain_int_text_ok,
     valid_datetime_text,
 )
@@ -118,12 +119,14 @@ def _fields(routed: DataFrame, topic: str, fields: list[str], keep=()) -> DataFr
         "pos",
         "arrival_time",
         "value",
-        is_json_object(F.col("value")).alias("is_object"),
-        F.from_json(F.col("value"), schema).alias("f"),
+        parsed_once(F.struct(
+            is_json_object(F.col("value")).alias("is_object"),
+            F.from_json(F.col("value"), schema).alias("f"),
+        )).alias("v"),
     )
     return parsed.select(
-        *keep, "change_seq", "pos", "arrival_time", "value", "is_object",
-        *[F.when(F.col("is_object"), F.col(f"f.{key}")).alias(key) for key in fields],
+        *keep, "change_seq", "pos", "arrival_time", "value", "v.is_object",
+        *[F.when(F.col("v.is_object"), F.col(f"v.f.{key}")).alias(key) for key in fields],
     )
 
 
