@@ -18,6 +18,7 @@ from tidemart.operators.orders import AMOUNT
 from tidemart.plans.orders import ORDER_AMOUNT_LIVE_SQL
 from tidemart.sources import stream_table
 from tidemart.streaming import OrderAmountJob, run_until_done
+from tidemart.streaming.amounts import decoded_versions
 
 
 def change(seq, when, op, *images):
@@ -62,3 +63,8 @@ def test_equals_current_orders_of_the_tables(spark, duck_views, tmp_path, folder
     job = OrderAmountJob(f"{tmp_path}/job")
     run_until_done(job.start(stream_table(spark, f"{tmp_path}/in", "change_log", 1)))
     assert_same(job.table(spark), duck_views(path), ORDER_AMOUNT_LIVE_SQL)
+
+
+def test_only_rejects_keep_their_message(spark):
+    log = change_log(spark, [change(1, "2024-01-15 09:00:00", "INSERT", order("a"), "broken")])
+    assert {(r.reason, r.value) for r in decoded_versions(log).collect()} == {(None, None), ("not_json", "broken")}

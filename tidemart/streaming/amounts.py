@@ -38,9 +38,15 @@ CHANGE_SCHEMA = (
     f"create_date DATE, create_hour STRING, order_status STRING, orders BIGINT, order_amount {AMOUNT}")
 
 
-def counted_versions(change_log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The latest version of each order in some envelopes, and the versions that cannot be decoded."""
-    checked = changes.order_versions(change_log)
+def decoded_versions(change_log: DataFrame) -> DataFrame:
+    """Versions of orders with what the figures need of them. Only rejects keep their message."""
+    value = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+    return changes.order_versions(change_log).select(
+        "id", "create_time", "order_status", "total_amount", "op", "commit_time", *changes.VERSION, "reason", value)
+
+
+def counted_versions(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The latest version of each order, and the versions that cannot be decoded."""
     versions = checked.where("reason IS NULL").select(
         "id", F.try_to_date(F.substring("create_time", 1, 10)).alias("create_date"),
         F.substring("create_time", 12, 2).alias("create_hour"), "order_status",
@@ -91,7 +97,8 @@ class OrderAmountJob:
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             spark = batch.sparkSession
-            now, refused = counted_versions(batch)
+            checked = decoded_versions(batch).persist()
+            now, refused = counted_versions(checked)
             now = now.persist()
             stored = versions.versions(spark).where(F.col(BATCH) < F.lit(batch_id))
             before = _latest(stored.join(now.select("id"), "id", "left_semi"))
@@ -100,6 +107,7 @@ class OrderAmountJob:
             versions.write_batch(now, batch_id)
             rejects.write_batch(refused, batch_id)
             now.unpersist()
+            checked.unpersist()
 
         return _start(change_log, "order_amounts", os.path.join(self.root, "_checkpoint"), handle, trigger=trigger)
 
