@@ -113,17 +113,11 @@ def _fields(routed: DataFrame, topic: str, fields: list[str], keep=()) -> DataFr
     """
     messages = routed.where(F.col("topic") == F.lit(topic))
     schema = ", ".join(f"`{key}` STRING" for key in fields)
-    parsed = messages.select(
-        *keep,
-        "change_seq",
-        "pos",
-        "arrival_time",
-        "value",
-        parsed_once(F.struct(
-            is_json_object(F.col("value")).alias("is_object"),
-            F.from_json(F.col("value"), schema).alias("f"),
-        )).alias("v"),
-    )
+    carried = [*keep, "change_seq", "pos", "arrival_time", "value"]
+    parsed = messages.select(*carried, F.struct(
+        is_json_object(F.col("value")).alias("is_object"),
+        F.from_json(F.col("value"), schema).alias("f"),
+    ).alias("v")).select(*carried, parsed_once(F.col("v")).alias("v"))
     return parsed.select(
         *keep, "change_seq", "pos", "arrival_time", "value", "v.is_object",
         *[F.when(F.col("v.is_object"), F.col(f"v.f.{key}")).alias(key) for key in fields],
