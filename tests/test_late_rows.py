@@ -73,3 +73,9 @@ def test_both_sides_of_the_sale_join(spark, tmp_path):
     progress = run_until_done(route.start(stream_table(spark, f"{tmp_path}/in", "change_log", 1)))
     spark_says = {r["batch_id"]: r["late_rows"] for r in late_rows("change_route", progress)}
     assert {b: found["change_route", b] for b in spark_says} == spark_says
+
+
+def test_a_log_line_is_decoded_once_for_all_jobs(spark):
+    rows = ENTRIES["app_logs"].rows(app_logs(spark, LOGS[0]))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("TableScan") + plan.count("ExistingRDD") == 1 and "from_json" not in plan
