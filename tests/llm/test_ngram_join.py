@@ -115,3 +115,11 @@ def test_null_ids_repeated_rows_and_empty_table(spark):
         ("7", 7), ("7", 7), ("None", 7)]
     assert len(found) == 5
     assert similar_groups(spark.createDataFrame([], schema), Scratch(spark)).count() == 0
+
+
+def test_no_list_of_ngrams_stays_stored(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f"), (2, "A b c d e  f"), (3, "b c d e f g")], "doc_id long, text string")
+    scratch = Scratch(spark)
+    assert similar_groups(docs, scratch).count() == 3
+    stored = {column for table in scratch.paths for column in table.columns}
+    assert "key" in stored and not stored & {"ngram", "ngrams", "first"}

@@ -16,6 +16,9 @@ compared with one typical set that it shares many n-grams with. Only sets that
 are still apart after that meet each other, so a group costs about as many
 comparisons as it has members, not the square. Of those, pairs whose parities
 differ too much to link are left out before anything is counted.
+
+Lists of n-grams take far more room than anything else here. Each stored table that
+holds them is removed as soon as no later step needs them.
 """
 
 from __future__ import annotations
@@ -118,9 +121,12 @@ def common_ngrams(texts: DataFrame, size: int, scratch: Scratch) -> np.ndarray:
         texts.mapInArrow(count, "ngram long, times long").groupBy("ngram").agg(F.sum("times").alias("times")))
     total = counted.where("ngram = -1").first()
     if not total:
+        scratch.drop(counted)
         return np.zeros(0, np.int64)
     often = counted.where((F.col("ngram") >= 0) & (F.col("times") * COMMON_SHARE >= total.times))
-    return np.sort(often.select("ngram").toArrow().column(0).to_numpy())
+    found = np.sort(often.select("ngram").toArrow().column(0).to_numpy())
+    scratch.drop(counted)
+    return found
 
 
 def least_shared(a: Column | int, similarity: int) -> Column | int:
@@ -286,12 +292,15 @@ def similar_groups(
             F.min("id").alias("least"), F.first("n").alias("n"), F.first("odd").alias("odd"),
             F.first("first").alias("first"))
         .withColumn("number", F.monotonically_increasing_id()))
+    rows = scratch.narrow(rows, "id", "key", "n")
 
     postings = sets.select("number", "n", F.explode("first").alias("ngram"))
     several = postings.groupBy("ngram").agg(F.count("*").alias("sets")).where("sets > 1").select("ngram")
-    lists = scratch.save(postings.join(several, "ngram"))
-    degrees = lists.groupBy("number").agg(F.count("*").alias("degree"))
-    lists = scratch.save(lists.join(degrees, "number"))
+    shared = scratch.save(postings.join(several, "ngram"))
+    sets = scratch.narrow(sets, "key", "number", "least", "n", "odd")
+    degrees = shared.groupBy("number").agg(F.count("*").alias("degree"))
+    lists = scratch.save(shared.join(degrees, "number"))
+    scratch.drop(shared)
 
     def links(pairs: DataFrame) -> DataFrame:
         pairs = scratch.save(pairs)
@@ -306,7 +315,10 @@ def similar_groups(
         overlaps = pairs.join(of_a, "a").join(of_b, ["b", "fragment"]).select(
             "a", "b", "n_a", "n_b", F.size(F.array_intersect("in_a", "in_b")).alias("shared"))
         total = overlaps.groupBy("a", "b", "n_a", "n_b").agg(F.sum("shared").alias("shared"))
-        return scratch.save(total.where(linked("n_a", "n_b", "shared", similarity)).select("a", "b"))
+        found = scratch.save(total.where(linked("n_a", "n_b", "shared", similarity)).select("a", "b"))
+        for done in (pairs, wanted, parts):
+            scratch.drop(done)
+        return found
 
     def grouped(found: DataFrame) -> DataFrame:
         groups = connected_components(found, scratch)
@@ -317,7 +329,10 @@ def similar_groups(
 
     found = links(typical_pairs(lists, similarity))
     apart = scratch.save(in_groups(lists, grouped(found)).join(sets.select("number", "odd"), "number"))
-    groups = grouped(found.union(links(remaining_pairs(apart, similarity))))
+    scratch.drop(lists)
+    more = links(remaining_pairs(apart, similarity))
+    scratch.drop(apart)
+    groups = grouped(found.union(more))
 
     members = scratch.save(in_groups(sets.select("key", "number", "least"), groups))
     smallest = scratch.save(members.groupBy("group").agg(F.min("least").alias("component_id")))

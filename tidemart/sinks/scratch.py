@@ -30,6 +30,12 @@ class Scratch:
         self.paths[saved] = path
         return saved
 
+    def narrow(self, saved: DataFrame, *columns: str) -> DataFrame:
+        """Keep only some columns of a table that this object wrote, and free the rest."""
+        kept = self.save(saved.select(*columns))
+        self.drop(saved)
+        return kept
+
     def drop(self, saved: DataFrame) -> None:
         """Remove a table that this object wrote and nothing reads any more."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.paths.pop(saved))
