@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tests.builders import app_logs
 from tidemart.operators import ingest, products
 from tidemart.sources import stream_table
@@ -37,3 +39,15 @@ def test_stream_equals_batch_after_a_restart(spark, tmp_path):
     ten = [(rank, item, clicks) for start, _, rank, item, clicks in got if (start.hour, start.minute) == (10, 0)]
     assert ten == [(1, "b", 2), (2, "c", 2)]
     assert len({start for start, *_ in got}) == 23
+
+
+def test_only_lines_that_could_hold_a_click_are_parsed(spark):
+    """Made-up lines; an escaped letter can still spell a click."""
+    lines = ['{"type":"event","evid":"clickItem","itemid":"a"}', '{"type":"event","evid":"click\\u0049tem","itemid":"b"}',
+             '{"type":"event","evid":"addCart","itemid":"c"}', '{"type":"startup"}']
+    logs = spark.createDataFrame(list(enumerate(lines)), "recv_id long, line string").withColumn(
+        "recv_time", F.lit("2024-01-15 10:00:00").cast("timestamp"))
+    possible = products.possible_clicks(logs)
+    assert {row.recv_id for row in possible.collect()} == {0, 1}
+    clicks = products.item_clicks(ingest.event_rows(ingest.receive_logs(possible), keep=["recv_time"]))
+    assert {row.itemid for row in clicks.collect()} == {"a", "b"}

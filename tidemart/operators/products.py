@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tidemart.functions import utc_date_of_ms, utc_ms_of_datetime
+from tidemart.operators.ingest import may_say
 
 CLICK = "clickItem"
 ADD_TO_CART = "addCart"
@@ -17,6 +18,15 @@ HOT_ITEMS = 10
 PIECE = 3
 
 
+def possible_clicks(app_logs: DataFrame) -> DataFrame:
+    """Received logs whose text could hold a click, so that only these are parsed.
+
+    As in ``item_clicks``, the filter names the time column to stay above a
+    stream's watermark.
+    """
+    return app_logs.where(F.when(may_say(F.col("line"), CLICK), F.col("recv_time")).isNotNull())
+
+
 def item_clicks(actions: DataFrame) -> DataFrame:
     """Clicks on known products: ``recv_id, recv_time, itemid``.
 

@@ -38,7 +38,7 @@ class HotItemsJob:
 
     def start(self, logs: DataFrame, trigger: dict | None = None) -> StreamingQuery:
         timed = logs.withWatermark("recv_time", self.lateness)
-        actions = ingest.event_rows(ingest.receive_logs(timed), keep=["recv_time"])
+        actions = ingest.event_rows(ingest.receive_logs(products.possible_clicks(timed)), keep=["recv_time"])
         clicks = products.item_clicks(actions).dropDuplicatesWithinWatermark(["recv_id"])
 
         def handle(batch: DataFrame, batch_id: int) -> None:
